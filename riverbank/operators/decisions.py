@@ -62,5 +62,5 @@ def pick(actions: list[str], idx_col):
 
 def best_of(actions: list[str], values):
     """(action, value) of the largest value; the first action wins a tie."""
-    pos = F.array_position(values, F.array_max(values))
-    return pick(actions, pos), F.element_at(values, pos.cast("int"))
+    pos = F.array_position(values, F.array_max(values)).cast("int")
+    return pick(actions, pos), F.element_at(values, pos)
