@@ -236,3 +236,14 @@ def feature_tables(tables: dict[str, DataFrame], spec: FeatureSpec) -> dict[str,
 
 def enhanced_features(tables: dict[str, DataFrame], spec: FeatureSpec) -> DataFrame:
     return feature_tables(tables, spec)["enhanced"]
+
+
+def client_transaction_totals(transactions: DataFrame, pop_owners: DataFrame, spec: FeatureSpec) -> DataFrame:
+    """In-window transaction rows and mean non-null amount per client, from
+    per-product partial sums (so a hot product is combined map-side)."""
+    t = transactions.where(F.col("product_id").isNotNull() & in_window("txn_time", spec))
+    partial = t.groupBy("product_id").agg(F.count(F.lit(1)).alias("k"), F.count("amount").alias("na"),
+                                          F.sum("amount").alias("sa"))
+    c = partial.join(pop_owners, "product_id").groupBy("client_id").agg(
+        F.sum("k").alias("n_txn"), F.sum("na").alias("na"), F.sum("sa").alias("sa"))
+    return c.select("client_id", "n_txn", F.when(F.col("na") > 0, F.col("sa") / F.col("na")).alias("mean_amount"))
