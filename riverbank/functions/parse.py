@@ -29,13 +29,15 @@ def day_first_date(c) -> Column:
 
 
 def day_first_timestamp(c) -> Column:
-    """`d/M/yyyy/ H:mm:ss` text to TIMESTAMP_NTZ, independent of the session
-    time zone. Date-only, ISO, impossible and blank text give NULL."""
+    """`d/M/yyyy/ H:mm:ss` text to TIMESTAMP_NTZ: trim, turn '/ ' into a space,
+    read day/month/year hour:minute:second. Date-only, ISO, impossible and
+    blank text give NULL. The text is read as a UTC instant and shifted onto
+    the zone-free epoch, so the session time zone (and its daylight-saving
+    gaps) never changes a value."""
     s = F.replace(F.trim(_col(c)), F.lit("/ "), F.lit(" "))
-    part = [F.regexp_extract(s, TIMESTAMP_PATTERN, i).cast("int") for i in range(1, 7)]
-    day, month, year, hour, minute, sec = part
-    ok = s.rlike(TIMESTAMP_PATTERN) & (minute < 60) & (sec < 60)
-    return F.when(ok, F.try_make_timestamp_ntz(year, month, day, hour, minute, sec))
+    instant = F.try_to_timestamp(F.concat(s, F.lit(" +0000")), F.lit("d/M/yyyy H:m:s Z"))
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    return F.when(s.rlike(TIMESTAMP_PATTERN), F.timestamp_add("MICROSECOND", F.unix_micros(instant), epoch))
 
 
 def eu_number(c) -> Column:

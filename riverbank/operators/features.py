@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 from riverbank.config import ADDED_FEATURES, BASELINE_FEATURES, FEATURES, FeatureSpec
 from riverbank.functions.columns import month_number, month_start
 from riverbank.operators.labels import product_status
-from riverbank.operators.ranking import exact_quantiles
 
 LONG_FEATURES = ("n_products", "n_contacts", "recency_days", "n_complaint_contacts")
 INT_FEATURES = ("has_loan", "receives_salary", "has_deposit")
@@ -197,6 +196,13 @@ class Imputation:
 def fit_imputation(raw: DataFrame, spec: FeatureSpec, features=FEATURES) -> Imputation:
     """Zero for behavioural counts and ratios, the window length for recency,
     the interpolated population median for the four client attributes."""
+    from riverbank.operators.profiling import grouped_quantiles, to_long
+
+    medians = [f for f in features if f in MEDIAN_FILL]
+    found = {}
+    if medians:
+        q = grouped_quantiles(to_long(raw, medians), "feature", "x", [0.5]).collect()
+        found = {r.feature: r.q for r in q}
     rules = {}
     for f in features:
         if f in ZERO_FILL:
@@ -204,8 +210,7 @@ def fit_imputation(raw: DataFrame, spec: FeatureSpec, features=FEATURES) -> Impu
         elif f in WINDOW_FILL:
             rules[f] = ("window_days", float(spec.recency_fill))
         elif f in MEDIAN_FILL:
-            med = exact_quantiles(raw, f, [0.5])[0]
-            rules[f] = ("median", med)
+            rules[f] = ("median", found.get(f))
     return Imputation(rules)
 
 

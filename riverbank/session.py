@@ -50,6 +50,16 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 
 
 def checkpoint(df):
-    """Cut the lineage of a frame that later steps read more than once."""
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Cut the lineage of a frame that later steps read more than once.
+
+    The frame is written once as Parquet under the shared checkpoint folder
+    and read back, so a lost executor re-reads files instead of recomputing
+    the whole plan (and the frame is computed only once, unlike an RDD
+    checkpoint of an unpersisted plan)."""
+    import uuid
+
+    spark = df.sparkSession
+    base = ensure_checkpoint_dir(spark).rstrip("/")
+    path = f"{base}/riverbank-{uuid.uuid4().hex}"
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
