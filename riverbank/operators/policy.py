@@ -142,17 +142,28 @@ def _accumulate(pdf: pd.DataFrame) -> pd.DataFrame:
                          "xtx": [row.tolist() for row in xtx], "xtr": [row.tolist() for row in xtr]})
 
 
+def month_partials(train: DataFrame) -> DataFrame:
+    """Per (month, action) sums n, X'X and X'r of training rows
+    (month, action, context, reward), built per Arrow batch and then summed."""
+    partial = train.select("month", "action", "context", "reward").mapInPandas(_partial_grams, _PARTIAL_SCHEMA)
+    return partial.groupBy("month", "action").applyInPandas(_sum_grams, _PARTIAL_SCHEMA)
+
+
+def accumulate(partials: DataFrame, months: DataFrame, actions: DataFrame) -> DataFrame:
+    """Cumulative sums over months for every month and action, even those
+    without rows (the grid is months x actions, small at any data size)."""
+    grid = F.broadcast(months.select("month")).crossJoin(F.broadcast(actions.select("action")))
+    full = grid.join(partials, ["month", "action"], "left")
+    return full.groupBy("action").applyInPandas(_accumulate, _PARTIAL_SCHEMA)
+
+
 def gram_statistics(train: DataFrame, months: DataFrame, actions: DataFrame) -> DataFrame:
     """Cumulative n, X'X (row-major, DIM*DIM) and X'r per action and month,
     for every month and action, even those without rows.
 
     ``train``: (month, action, context, reward) training rows.
     """
-    partial = train.select("month", "action", "context", "reward").mapInPandas(_partial_grams, _PARTIAL_SCHEMA)
-    summed = partial.groupBy("month", "action").applyInPandas(_sum_grams, _PARTIAL_SCHEMA)
-    grid = F.broadcast(months.select("month")).crossJoin(F.broadcast(actions.select("action")))
-    full = grid.join(summed, ["month", "action"], "left")
-    return full.groupBy("action").applyInPandas(_accumulate, _PARTIAL_SCHEMA)
+    return accumulate(month_partials(train), months, actions)
 
 
 _POLICY_SCHEMA = T.StructType([
