@@ -92,11 +92,14 @@ def fit_context(dec: DataFrame) -> tuple[ContextScaler, DataFrame]:
     return scaler, scaler.transform(inp)
 
 
-def ramp_selection(dec: DataFrame, spec: PolicySpec = PolicySpec()) -> DataFrame:
+def ramp_selection(dec: DataFrame, spec: PolicySpec = PolicySpec(), months: DataFrame | None = None) -> DataFrame:
     """``train`` per decision: in the first ``call_ramp_months`` months only
     ``floor(c*m/months)`` of a month's ``c`` ramped-action decisions train,
-    chosen by a keyed uniform; every other decision trains."""
-    months = F.broadcast(decision_months(dec))
+    chosen by a keyed uniform; every other decision trains.
+
+    ``months`` (month, m) gives each month's position in the whole log; it is
+    derived from ``dec`` when ``dec`` holds every month."""
+    months = F.broadcast(months if months is not None else decision_months(dec))
     d = dec.join(months, "month")
     ramp = d.where((F.col("action") == spec.ramp_action) & (F.col("m") < spec.call_ramp_months))
     ranked = ordinal_rank(ramp.select("decision_id", "month", "m",
