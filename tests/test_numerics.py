@@ -53,6 +53,26 @@ def test_nearest_neighbours_match_all_pairs(spark):
         assert all(math.isclose(n[1], w[0], abs_tol=1e-12) for n, w in zip(nbs, want[key]))
 
 
+# A hot point (many copies) and a hot value of one column, beside spread points.
+HOT_POINTS = ([(f"h{i:02d}", 1, 1.0, 1.0) for i in range(12)]
+              + [(f"v{i:02d}", 1, 1.0, float(i) / 2) for i in range(10)]
+              + [(f"s{i:02d}", 1, float(i % 4) - 1.5, float(i // 4)) for i in range(8)])
+
+
+@pytest.mark.parametrize("k", [3, 14])
+def test_nearest_neighbours_with_hot_point(spark, k):
+    got = nearest_neighbours(_points(spark, HOT_POINTS), ["a", "b"], k).collect()
+    want = _brute_knn(HOT_POINTS, k)
+    by_key = {}
+    for r in got:
+        by_key.setdefault(r.client_id, []).append((r.nb_rank, r.dist, r.nb_key))
+    assert set(by_key) == set(want)
+    for key, nbs in by_key.items():
+        nbs.sort()
+        assert [n[2] for n in nbs] == [w[1] for w in want[key]], key
+        assert all(math.isclose(n[1], w[0], abs_tol=1e-12) for n, w in zip(nbs, want[key]))
+
+
 def test_split_takes_exact_share_of_each_class(spark):
     df = _points(spark, ODD_POINTS)
     out = stratified_split(df, "churned", 0.2, 7).collect()
