@@ -8,6 +8,10 @@ unpivoted, so the number of scans does not grow with the number of features.
 from __future__ import annotations
 
 import datetime as dt
+import math
+
+import numpy as np
+import pandas as pd
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -157,29 +161,66 @@ def missing_report(df: DataFrame, cols) -> DataFrame:
                        F.coalesce(F.try_divide(100.0 * F.col("n_null"), F.col("_rows")), F.lit(0.0)).alias("pct_null"))
 
 
+def _moment_partials(cols, shift):
+    """Per Arrow batch, the pairwise-complete moments of every column pair:
+    counts, sums, sums of squares and cross sums, as one flat array
+    (four P x P blocks). Values are shifted by the column means first, so
+    the final differences do not cancel."""
+    shift = np.asarray(shift, dtype=float)
+
+    def run(batches):
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            x = pdf[cols].to_numpy(dtype=float)
+            present = ~np.isnan(x)
+            x0 = np.where(present, x - shift, 0.0)
+            m = present.astype(float)
+            blocks = (m.T @ m, x0.T @ m, (x0 * x0).T @ m, x0.T @ x0)
+            yield pd.DataFrame({"m": [np.concatenate([b.ravel() for b in blocks]).tolist()]})
+    return run
+
+
 def correlation_matrix(df: DataFrame, cols) -> DataFrame:
     """Pearson r for every ordered pair on pairwise-complete rows, long form.
-    NULL (never an error) for a constant column or fewer than two rows."""
+    NULL (never an error) for a constant column or fewer than two rows.
+
+    One scan builds the moments per Arrow batch; MLlib's vector summariser
+    adds them up with map-side partial sums, so only P x P numbers per task
+    are shuffled and the driver receives one P x P summary. The P input
+    columns are written once under the checkpoint folder, so the means pass
+    and the moments pass do not compute the input plan twice."""
+    from pyspark.ml.functions import array_to_vector
+    from pyspark.ml.stat import Summarizer
+
+    from riverbank.session import checkpoint
+
     cols = list(cols)
-    x = df.select(*[F.col(c).cast("double").alias(c) for c in cols])
-    aggs = []
-    pairs = []
+    k = len(cols)
+    x = checkpoint(df.select(*[F.col(c).cast("double").alias(c) for c in cols]))
+    means = x.agg(*[F.avg(c).alias(c) for c in cols]).first()
+    shift = [float(means[c]) if means[c] is not None else 0.0 for c in cols]
+    parts = x.mapInPandas(_moment_partials(cols, shift), "m array<double>")
+    total = parts.select(Summarizer.sum(array_to_vector("m")).alias("s")).first().s
+    size = k * k
+    if total is None:
+        total = np.zeros(4 * size)
+    blocks = [np.asarray(total.toArray() if hasattr(total, "toArray") else total)[i * size:(i + 1) * size].reshape(k, k)
+              for i in range(4)]
+    n, sa, saa, sab = blocks
+    rows = []
     for i, a in enumerate(cols):
-        for b in cols[i:]:
-            tag = f"{i}_{cols.index(b)}"
-            pairs.append((a, b, tag))
-            aggs += [F.regr_sxy(F.col(a), F.col(b)).alias(f"sxy_{tag}"), F.regr_sxx(F.col(a), F.col(b)).alias(f"sxx_{tag}"),
-                     F.regr_syy(F.col(a), F.col(b)).alias(f"syy_{tag}")]
-    wide = x.agg(*aggs)
-    rs = []
-    for a, b, tag in pairs:
-        r = F.try_divide(F.col(f"sxy_{tag}"), F.sqrt(F.col(f"sxx_{tag}") * F.col(f"syy_{tag}")))
-        r = F.when(F.col(f"sxx_{tag}") * F.col(f"syy_{tag}") > 0, r)
-        r = F.when(F.lit(a == b), F.when(r.isNotNull(), F.lit(1.0))).otherwise(r)
-        rs.append(F.struct(F.lit(a).alias("feature_a"), F.lit(b).alias("feature_b"), r.alias("r")))
-        if a != b:
-            rs.append(F.struct(F.lit(b).alias("feature_a"), F.lit(a).alias("feature_b"), r.alias("r")))
-    return wide.select(F.inline(F.array(*rs)))
+        for j, b in enumerate(cols):
+            cnt = n[i, j]
+            r = None
+            if cnt > 0:
+                sxx = saa[i, j] - sa[i, j] ** 2 / cnt
+                syy = saa[j, i] - sa[j, i] ** 2 / cnt
+                sxy = sab[i, j] - sa[i, j] * sa[j, i] / cnt
+                if sxx * syy > 0:
+                    r = 1.0 if i == j else float(max(-1.0, min(1.0, sxy / math.sqrt(sxx * syy))))
+            rows.append((a, b, r))
+    return df.sparkSession.createDataFrame(rows, "feature_a string, feature_b string, r double")
 
 
 def collinear_pairs(matrix: DataFrame, cols, cut: float = 0.8) -> DataFrame:
