@@ -114,6 +114,8 @@ class ModelSpec:
     neighbours: int = 5
     trials: int = 2
     max_iter: int = 10
+    # Fold fits run side by side as concurrent Spark jobs.
+    parallelism: int = 5
     search_grid: tuple[int, int, int] = (5, 93, 2)   # thresholds 0.05 .. 0.93 by 0.02
     final_grid: tuple[int, int, int] = (5, 94, 1)    # thresholds 0.05 .. 0.94 by 0.01
     params: dict = field(default_factory=lambda: {

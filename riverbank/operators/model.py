@@ -9,6 +9,7 @@ import math
 import os
 import random
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -78,17 +79,29 @@ class FoldData:
     valid: list
 
 
+def in_parallel(fn, items, workers: int) -> list:
+    """``[fn(i) for i in items]`` from a thread pool, in order. Each call
+    submits its own Spark jobs, which the scheduler runs side by side, so
+    small fits fill the cluster instead of queueing."""
+    items = list(items)
+    if workers <= 1 or len(items) <= 1:
+        return [fn(i) for i in items]
+    with ThreadPoolExecutor(max_workers=min(workers, len(items))) as pool:
+        return list(pool.map(fn, items))
+
+
 def prepare_folds(train: DataFrame, spec: ModelSpec, features=FEATURES) -> FoldData:
     """Assign folds and oversample each fold's training part once, so every
     trial reuses the same data."""
     folded = checkpoint(stratified_folds(train, LABEL, spec.folds, spec.seed))
-    tr, va = [], []
-    for f in range(spec.folds):
+
+    def one(f):
         fit_rows = folded.where(F.col("fold") != f).drop("fold")
         over = oversample_minority(fit_rows, features, LABEL, spec.minority_ratio, spec.neighbours, spec.seed)
-        tr.append(checkpoint(over))
-        va.append(folded.where(F.col("fold") == f).drop("fold"))
-    return FoldData(tr, va)
+        return checkpoint(over), folded.where(F.col("fold") == f).drop("fold")
+
+    parts = in_parallel(one, range(spec.folds), spec.parallelism)
+    return FoldData([p[0] for p in parts], [p[1] for p in parts])
 
 
 def best_f1(scored: DataFrame, grid) -> float:
@@ -105,12 +118,15 @@ def search(folds: FoldData, spec: ModelSpec, trials: int, features=FEATURES):
     rows, best, best_scores = [], None, None
     for t in range(trials):
         p = sample_params(rng)
-        f1s, scores = [], []
-        for tr, va in zip(folds.train, folds.valid):
+
+        def fold_fit(pair, p=p):
+            tr, va = pair
             model = pipeline(_gbt_params(p), features, spec.seed, spec.max_iter, True).fit(with_weight(tr, p["positive_weight"]))
             s = probability(model, va).select("client_id", F.col(LABEL).alias("label"), "score")
-            f1s.append(best_f1(s, grid))
-            scores.append(s)
+            return best_f1(s, grid), s
+
+        res = in_parallel(fold_fit, zip(folds.train, folds.valid), spec.parallelism)
+        f1s, scores = [r[0] for r in res], [r[1] for r in res]
         mean_f1 = float(np.mean(f1s))
         rows.append((t, p["stepSize"], int(p["maxDepth"]), int(p["minInstancesPerNode"]), p["subsamplingRate"],
                      p["featureSubset"], p["positive_weight"], mean_f1))

@@ -86,13 +86,13 @@ def _fold_models(spark, base_dir, spec: ModelSpec):
     folded = checkpoint(stratified_folds(f, "churned", spec.folds, spec.seed))
     x = folded.select("client_id", "fold", F.col("churned").cast("int").alias("churned"),
                       *[F.col(c).cast("double").alias(c) for c in FEATURES])
-    out = []
-    for k in range(spec.folds):
+
+    def one(k):
         fit_rows = x.where(F.col("fold") != k)
         over = oversample_minority(fit_rows.drop("fold"), FEATURES, "churned", spec.minority_ratio, spec.neighbours, spec.seed)
-        model = MD.pipeline(spec.params, FEATURES, spec.seed, spec.max_iter).fit(over)
-        out.append((k, model))
-    return x, out
+        return k, MD.pipeline(spec.params, FEATURES, spec.seed, spec.max_iter).fit(over)
+
+    return x, MD.in_parallel(one, range(spec.folds), spec.parallelism)
 
 
 def out_of_fold_scores(spark: SparkSession, base_dir: str, spec: ModelSpec = SPEC) -> DataFrame:
