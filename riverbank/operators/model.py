@@ -9,7 +9,6 @@ import math
 import os
 import random
 import uuid
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -25,7 +24,7 @@ from pyspark.sql import types as T
 from riverbank.config import FEATURES, ModelSpec
 from riverbank.operators import metrics as MT
 from riverbank.operators.sampling import oversample_minority, stratified_folds, stratified_split
-from riverbank.session import checkpoint, ensure_checkpoint_dir
+from riverbank.session import checkpoint, ensure_checkpoint_dir, in_parallel
 
 LABEL = "churned"
 
@@ -79,17 +78,6 @@ class FoldData:
     valid: list
 
 
-def in_parallel(fn, items, workers: int) -> list:
-    """``[fn(i) for i in items]`` from a thread pool, in order. Each call
-    submits its own Spark jobs, which the scheduler runs side by side, so
-    small fits fill the cluster instead of queueing."""
-    items = list(items)
-    if workers <= 1 or len(items) <= 1:
-        return [fn(i) for i in items]
-    with ThreadPoolExecutor(max_workers=min(workers, len(items))) as pool:
-        return list(pool.map(fn, items))
-
-
 def prepare_folds(train: DataFrame, spec: ModelSpec, features=FEATURES) -> FoldData:
     """Assign folds and oversample each fold's training part once, so every
     trial reuses the same data."""

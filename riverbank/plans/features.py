@@ -11,6 +11,7 @@ from riverbank.config import BASELINE_FEATURES, FEATURES, FeatureSpec
 from riverbank.operators import features as FT
 from riverbank.operators.labels import at_risk_population as _at_risk, churn_labels as _labels
 from riverbank.plans.ingest import load_typed
+from riverbank.session import in_parallel
 from riverbank.plans.sqlparts import (
     TYPED_BALANCES_SELECT, TYPED_CONTACTS_SELECT, TYPED_HOLDERS_SELECT, TYPED_PRODUCTS_SELECT,
     TYPED_TRANSACTIONS_SELECT,
@@ -84,11 +85,14 @@ def monthly_feature_snapshots(spark: SparkSession, base_dir: str, refs=SNAPSHOT_
     """The enhanced feature table as of each reference date, with that date's
     own window, horizon, recency fill and medians."""
     typed = load_typed(spark, base_dir)
-    out = None
-    for ref in refs:
-        spec = FeatureSpec.as_of(ref)
-        snap = FT.feature_tables(typed, spec)["enhanced"].select(F.lit(ref).alias("ref_date"), "*")
-        out = snap if out is None else out.unionByName(snap)
+
+    def one(ref):
+        return FT.feature_tables(typed, FeatureSpec.as_of(ref))["enhanced"].select(F.lit(ref).alias("ref_date"), "*")
+
+    snaps = in_parallel(one, refs, len(refs))
+    out = snaps[0]
+    for snap in snaps[1:]:
+        out = out.unionByName(snap)
     return out
 
 

@@ -16,7 +16,7 @@ from riverbank.operators import metrics as MT
 from riverbank.operators import model as MD
 from riverbank.operators.sampling import oversample_minority, stratified_folds, stratified_split
 from riverbank.plans.features import churn_features_enhanced
-from riverbank.session import checkpoint
+from riverbank.session import checkpoint, in_parallel
 
 SPEC = ModelSpec()
 
@@ -92,7 +92,7 @@ def _fold_models(spark, base_dir, spec: ModelSpec):
         over = oversample_minority(fit_rows.drop("fold"), FEATURES, "churned", spec.minority_ratio, spec.neighbours, spec.seed)
         return k, MD.pipeline(spec.params, FEATURES, spec.seed, spec.max_iter).fit(over)
 
-    return x, MD.in_parallel(one, range(spec.folds), spec.parallelism)
+    return x, in_parallel(one, range(spec.folds), spec.parallelism)
 
 
 def out_of_fold_scores(spark: SparkSession, base_dir: str, spec: ModelSpec = SPEC) -> DataFrame:

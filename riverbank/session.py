@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import SparkSession
 
@@ -63,3 +64,14 @@ def checkpoint(df):
     path = f"{base}/riverbank-{uuid.uuid4().hex}"
     df.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
+
+
+def in_parallel(fn, items, workers: int) -> list:
+    """``[fn(i) for i in items]`` from a thread pool, in order. Each call
+    submits its own Spark jobs, which the scheduler runs side by side, so
+    independent small jobs fill the cluster instead of queueing."""
+    items = list(items)
+    if workers <= 1 or len(items) <= 1:
+        return [fn(i) for i in items]
+    with ThreadPoolExecutor(max_workers=min(workers, len(items))) as pool:
+        return list(pool.map(fn, items))
