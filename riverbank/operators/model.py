@@ -103,18 +103,23 @@ def search(folds: FoldData, spec: ModelSpec, trials: int, features=FEATURES):
     pooled validation scores)."""
     rng = random.Random(spec.seed)
     grid = MT.threshold_grid(*spec.search_grid)
+    params = [sample_params(rng) for _ in range(trials)]
+    pairs = list(zip(folds.train, folds.valid))
+
+    def fit(job):
+        t, f = job
+        p, (tr, va) = params[t], pairs[f]
+        model = pipeline(_gbt_params(p), features, spec.seed, spec.max_iter, True).fit(with_weight(tr, p["positive_weight"]))
+        s = probability(model, va).select("client_id", F.col(LABEL).alias("label"), "score")
+        return best_f1(s, grid), s
+
+    # Trials are drawn up front in order, so every (trial, fold) fit is
+    # independent and all of them run side by side.
+    res = in_parallel(fit, [(t, f) for t in range(trials) for f in range(len(pairs))], spec.parallelism)
     rows, best, best_scores = [], None, None
-    for t in range(trials):
-        p = sample_params(rng)
-
-        def fold_fit(pair, p=p):
-            tr, va = pair
-            model = pipeline(_gbt_params(p), features, spec.seed, spec.max_iter, True).fit(with_weight(tr, p["positive_weight"]))
-            s = probability(model, va).select("client_id", F.col(LABEL).alias("label"), "score")
-            return best_f1(s, grid), s
-
-        res = in_parallel(fold_fit, zip(folds.train, folds.valid), spec.parallelism)
-        f1s, scores = [r[0] for r in res], [r[1] for r in res]
+    for t, p in enumerate(params):
+        mine = res[t * len(pairs):(t + 1) * len(pairs)]
+        f1s, scores = [r[0] for r in mine], [r[1] for r in mine]
         mean_f1 = float(np.mean(f1s))
         rows.append((t, p["stepSize"], int(p["maxDepth"]), int(p["minInstancesPerNode"]), p["subsamplingRate"],
                      p["featureSubset"], p["positive_weight"], mean_f1))
