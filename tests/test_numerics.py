@@ -189,3 +189,29 @@ def test_tree_shapley_matches_enumeration(x):
                 want += w * (_cond_value(TREE, x, set(s) | {i}) - _cond_value(TREE, x, set(s)))
         assert math.isclose(phi[i], want, abs_tol=1e-12), (i, phi[i], want)
     assert math.isclose(_expected(TREE) + phi[:n].sum(), _cond_value(TREE, x, {0, 1, 2}), abs_tol=1e-12)
+
+
+def test_correlation_matrix_matches_pairwise_complete_pandas(spark):
+    import pandas as pd
+
+    from riverbank.operators.profiling import correlation_matrix
+
+    nan = None
+    rows = [
+        (1.0, 2.0, 5.0, 1.0), (2.0, nan, 5.0, nan), (3.0, 1.0, 5.0, nan), (4.0, 7.0, 5.0, nan),
+        (nan, 3.0, 5.0, nan), (6.0, 2.5, 5.0, nan), (7.0, 9.0, 5.0, nan), (1e6 + 1, 4.0, 5.0, nan),
+    ]
+    cols = ["a", "b", "const", "once"]
+    df = spark.createDataFrame(rows, "a double, b double, const double, once double")
+    got = {(r.feature_a, r.feature_b): r.r for r in correlation_matrix(df, cols).collect()}
+    want = pd.DataFrame(rows, columns=cols, dtype=float).corr(min_periods=2)
+    assert len(got) == len(cols) ** 2
+    for a in cols:
+        for b in cols:
+            w = want.loc[a, b]
+            if a == b and not math.isnan(w):
+                w = 1.0
+            if math.isnan(w):
+                assert got[(a, b)] is None, (a, b)
+            else:
+                assert math.isclose(got[(a, b)], w, rel_tol=1e-9, abs_tol=1e-12), (a, b)
