@@ -9,6 +9,7 @@ return, which never occur inside a multi-byte character.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -17,8 +18,10 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 SLICE_BYTES = 4 << 20
+SLICE_ROWS = 4096
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
-_BYTE_CODES = np.random.default_rng(20240229).integers(1, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+_FIRST_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
+LONG_RANGE = 1024
 
 SPACE = np.zeros(256, bool)
 SPACE[[9, 10, 11, 12, 13, 32]] = True
@@ -26,10 +29,11 @@ LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
 
 
-def text_slices(batches: Iterator[pa.RecordBatch], text_col: str, max_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+def text_slices(batches: Iterator[pa.RecordBatch], text_col: str, max_bytes: int = SLICE_BYTES,
+                max_rows: int = SLICE_ROWS) -> Iterator[pa.RecordBatch]:
     """Cut record batches so that the texts of each piece hold at most
-    ``max_bytes`` (a single longer text stays whole). Bounds the memory that
-    the flat arrays need, however long the texts are."""
+    ``max_bytes`` (a single longer text stays whole) and ``max_rows``. Bounds the
+    memory that the flat arrays need, however long or many the texts are."""
     for batch in batches:
         sizes = pc.fill_null(pc.binary_length(batch.column(text_col)), 0).to_numpy(zero_copy_only=False)
         ends = np.cumsum(sizes, dtype=np.int64)
@@ -37,6 +41,7 @@ def text_slices(batches: Iterator[pa.RecordBatch], text_col: str, max_bytes: int
         while at < batch.num_rows:
             done = ends[at - 1] if at else 0
             stop = max(at + 1, int(np.searchsorted(ends, done + max_bytes, side="right")))
+            stop = min(stop, at + max_rows)
             yield batch.slice(at, stop - at)
             at = stop
 
@@ -114,23 +119,25 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(32))
 
 
-def powers(n: int, base: np.uint64 = _MULTIPLIER) -> np.ndarray:
-    out = np.full(max(n, 1), base, np.uint64)
-    out[0] = 1
-    return np.multiply.accumulate(out)
-
-
 def hash_ranges(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """Polynomial hashes of byte ranges that are in order, not empty and do not overlap."""
-    if not len(starts):
-        return np.zeros(0, np.uint64)
+    """A 64-bit hash of every byte range, eight bytes of all ranges at a time.
+    Ranges over ``LONG_RANGE`` bytes are hashed one by one."""
     sizes = ends - starts
-    firsts = np.cumsum(sizes) - sizes
-    place = np.arange(int(sizes.sum()), dtype=np.int64) - np.repeat(firsts, sizes)
-    chars = data[place + np.repeat(starts, sizes)]
-    terms = _BYTE_CODES[chars]
-    terms *= powers(int(sizes.max()))[place]
-    return mix(np.add.reduceat(terms, firsts) + sizes.astype(np.uint64))
+    out = mix(sizes.astype(np.uint64) * _MULTIPLIER)
+    padded = np.zeros(len(data) + 8, np.uint8)
+    padded[:len(data)] = data
+    eight = np.ndarray(len(data) + 1, np.dtype("<u8"), padded, strides=(1,))
+    which = np.flatnonzero((sizes > 0) & (sizes <= LONG_RANGE))
+    at, left = starts[which], sizes[which]
+    while len(which):
+        part = eight[at] & _FIRST_BYTES[np.minimum(left, 8)]
+        out[which] = mix((out[which] ^ part) * _MULTIPLIER)
+        more = np.flatnonzero(left > 8)
+        which, at, left = which[more], at[more] + 8, left[more] - 8
+    for i in np.flatnonzero(sizes > LONG_RANGE).tolist():
+        digest = hashlib.blake2b(data[starts[i]:ends[i]].tobytes(), digest_size=8).digest()
+        out[i] = np.frombuffer(digest, np.uint64)[0]
+    return out
 
 
 def window_hashes(hashes: np.ndarray, offsets: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -148,6 +155,23 @@ def window_hashes(hashes: np.ndarray, offsets: np.ndarray, width: int) -> tuple[
     return mix(out[at]), at
 
 
+def repeated(keys: np.ndarray) -> np.ndarray:
+    """Which values occur more than once."""
+    ordered = np.sort(keys)
+    twice = ordered[1:][ordered[1:] == ordered[:-1]]
+    if not len(twice):
+        return np.zeros(len(keys), bool)
+    at = np.minimum(np.searchsorted(twice, keys), len(twice) - 1)
+    return twice[at] == keys
+
+
+def sum_by_row(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Sums of ``values[offsets[i]:offsets[i + 1]]``."""
+    total = np.zeros(len(values) + 1, np.int64)
+    np.cumsum(values, out=total[1:])
+    return np.diff(total[offsets])
+
+
 def gather_ranges(pool: np.ndarray, begins: np.ndarray, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Concatenate ``pool[begins[c]:begins[c + 1]]`` for each code; also the
     offset at which each code's range begins in the result (one more for the end)."""
