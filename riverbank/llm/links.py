@@ -30,8 +30,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
         joined = larger.join(least, "hi")
         smaller = joined.select(F.col("lo").alias("hi"), F.col("root").alias("lo")).where("hi <> lo")
         new = checkpoint(smaller.unionAll(least.select("hi", F.col("root").alias("lo"))).distinct())
-        roots = new.select("lo").distinct()
-        if new.join(roots, new.hi == roots.lo, "left_semi").isEmpty() and new.groupBy("hi").count().where("count > 1").isEmpty():
+        roots = new.select(F.col("lo").alias("root")).distinct()
+        if new.join(roots.withColumnRenamed("root", "hi"), "hi", "left_semi").isEmpty() and new.groupBy("hi").count().where("count > 1").isEmpty():
             return new.select(F.col("hi").alias("item"), F.col("lo").alias("component")).unionAll(
-                roots.select(F.col("lo").alias("item"), F.col("lo").alias("component")))
+                roots.select(F.col("root").alias("item"), F.col("root").alias("component")))
         edges = new
