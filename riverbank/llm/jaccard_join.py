@@ -58,10 +58,11 @@ def _shingles(column: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray, np.
     values, first = sg.window_hashes(hashes, at, width)
     rows = found.rows[first]
     counts = np.diff(at)
-    for row in np.flatnonzero((counts > 0) & (counts < width)):  # a short text is one shingle
-        own = hashes[at[row]:at[row + 1]]
-        values = np.append(values, sg.mix(np.bitwise_xor.reduce(sg.mix(own + np.arange(1, len(own) + 1, dtype=np.uint64)))))
-        rows = np.append(rows, row)
+    short = np.flatnonzero((counts > 0) & (counts < width))  # a short text is one shingle
+    if len(short):
+        placed = np.append(sg.mix(hashes + (np.arange(len(hashes)) - at[found.rows] + 1).astype(np.uint64)), np.uint64(0))
+        whole = np.bitwise_xor.reduceat(placed, np.stack([at[short], at[short + 1]], axis=1).ravel())[::2]
+        values, rows = np.append(values, sg.mix(whole)), np.append(rows, short)
     order = np.argsort(rows, kind="stable")
     order = order[np.argsort(values[order], kind="stable")]
     values, rows = values[order], rows[order]
@@ -313,3 +314,8 @@ def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     one = docs.where(worded).join(
         kept, docs[id_col].eqNullSafe(F.col("kept_id")) & (F.xxhash64(text_col) == F.col("kept_key"))).dropDuplicates(["kept_id", "kept_key"])
     return one.select(*docs.columns).unionAll(docs.where(~worded))
+
+
+def near_duplicate_documents(spark, base_dir: str) -> DataFrame:
+    """The group of near copies that each document belongs to."""
+    return near_duplicate_groups(spark.read.parquet(f"{base_dir}/documents.parquet"))
