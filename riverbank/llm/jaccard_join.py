@@ -24,6 +24,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -43,7 +44,7 @@ class JaccardSettings:
     similarity: int = 75
     longest_match: int = 4
     verify_cost: float = 8.0
-    range_chars: int = 16_000_000
+    range_chars: int = 10_000_000
     tile_documents: int = 1500
     tile_shingles: int = 1_000_000
 
@@ -98,10 +99,12 @@ def shingle_sets(docs: DataFrame, text_col: str = "text", settings: JaccardSetti
 
 
 def _shared_shingles(texts: DataFrame, ranges: int, width: int) -> DataFrame:
-    """(set_id, size, hashes, counts): per different document its shingles that
-    another document has too, in pieces, with the number of documents that have them."""
+    """Per piece of the texts and range of hashes: the shingles that other documents have
+    too, whose they are, and how many different documents have them. A document that is in
+    several pieces counts once and goes on with the first."""
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        piece = TaskContext.get().partitionId() << 32
         for batch in sg.text_slices(batches, "t"):
             values, rows, sizes, sets = _shingles(batch.column("t"), width)
             _, first = np.unique(sets, return_index=True)  # equal sets of this slice count once
@@ -115,47 +118,47 @@ def _shared_shingles(texts: DataFrame, ranges: int, width: int) -> DataFrame:
             for p in np.flatnonzero(np.diff(cuts)):
                 own = slice(cuts[p], cuts[p + 1])
                 used, local = np.unique(rows[own], return_inverse=True)
-                out.append((int(p), values[own].tobytes(), local.astype(np.uint16 if len(used) < 65536 else np.uint32).tobytes(),
+                out.append((int(p), piece, values[own].tobytes(), local.astype(np.uint16).tobytes(),
                             sets[used].tobytes(), sizes[used].astype(np.int32).tobytes()))
+            piece += 1
             if out:
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(c, t) for c, t in zip(zip(*out), [pa.int32(), *[pa.binary()] * 4])],
-                    ["part", "hashes", "owners", "sets", "sizes"])
+                    [pa.array(c, t) for c, t in zip(zip(*out), [pa.int32(), pa.int64(), *[pa.binary()] * 4])],
+                    ["part", "piece", "hashes", "owners", "sets", "sizes"])
 
     def count(table: pa.Table) -> pa.Table:
+        table = table.sort_by("piece")
+        pieces = table.column("piece").to_numpy()
         hashes, sets, sizes = [], [], []
         for h, o, s, n in zip(*[table.column(c).to_pylist() for c in ("hashes", "owners", "sets", "sizes")]):
-            own = np.frombuffer(h, np.uint64)
-            at = np.frombuffer(o, np.uint16 if len(o) == 2 * len(own) else np.uint32)
-            hashes.append(own)
+            at = np.frombuffer(o, np.uint16)
+            hashes.append(np.frombuffer(h, np.uint64))
             sets.append(np.frombuffer(s, np.uint64)[at])
             sizes.append(np.frombuffer(n, np.int32)[at])
+        source = np.repeat(np.arange(len(hashes), dtype=np.int32), [len(h) for h in hashes])
         h, s, n = np.concatenate(hashes), np.concatenate(sets), np.concatenate(sizes)
         del hashes, sets, sizes
-        order = np.argsort(h)
-        same = h[order][1:] == h[order][:-1]
-        order = order[np.append(same, False) | np.append(False, same)]
-        h, s, n = h[order], s[order], n[order]
-        order = np.lexsort((s, h))
-        h, s, n = h[order], s[order], n[order]
+        keep = sg.repeated(h)
+        h, s, n, source = h[keep], s[keep], n[keep], source[keep]
+        order = np.lexsort((s, h))  # stable: the first piece of a document comes first
+        h, s, n, source = h[order], s[order], n[order], source[order]
         new = np.ones(len(h), bool)
         new[1:] = (h[1:] != h[:-1]) | (s[1:] != s[:-1])
-        h, s, n = h[new], s[new], n[new]
+        h, s, n, source = h[new], s[new], n[new], source[new]
         begin = np.flatnonzero(np.append(True, h[1:] != h[:-1])) if len(h) else np.zeros(0, np.int64)
         runs = np.diff(np.append(begin, len(h)))
         counts = np.repeat(runs, runs).astype(np.int32)
-        h, s, n, counts = (x[counts > 1] for x in (h, s, n, counts))
-        order = np.argsort(s, kind="stable")
+        h, s, n, source, counts = (x[counts > 1] for x in (h, s, n, source, counts))
+        order = np.argsort(source, kind="stable")
         h, s, n, counts = h[order], s[order], n[order], counts[order]
-        cuts = np.append(np.flatnonzero(np.append(True, s[1:] != s[:-1])), len(s)) if len(s) else np.zeros(1, np.int64)
-        pieces = list(zip(cuts[:-1].tolist(), cuts[1:].tolist()))
-        return pa.table({
-            "set_id": pa.array(s[cuts[:-1]].view(np.int64)), "size": pa.array(n[cuts[:-1]].astype(np.int64)),
-            "hashes": pa.array([h[a:b].tobytes() for a, b in pieces], pa.binary()),
-            "counts": pa.array([counts[a:b].tobytes() for a, b in pieces], pa.binary())})
+        cuts = np.searchsorted(source[order], np.arange(len(pieces) + 1))
+        full = np.flatnonzero(np.diff(cuts))
+        return pa.table({"piece": pa.array(pieces[full])} | {
+            name: pa.array([x[cuts[i]:cuts[i + 1]].tobytes() for i in full], pa.binary())
+            for name, x in (("hashes", h), ("sets", s), ("sizes", n), ("counts", counts))})
 
-    rows = texts.mapInArrow(emit, "part int, hashes binary, owners binary, sets binary, sizes binary")
-    return rows.groupBy("part").applyInArrow(count, "set_id long, size long, hashes binary, counts binary")
+    rows = texts.mapInArrow(emit, "part int, piece long, hashes binary, owners binary, sets binary, sizes binary")
+    return rows.groupBy("part").applyInArrow(count, "piece long, hashes binary, sets binary, sizes binary, counts binary")
 
 
 def _prefixes(shared: DataFrame, settings: JaccardSettings) -> DataFrame:
@@ -163,30 +166,29 @@ def _prefixes(shared: DataFrame, settings: JaccardSettings) -> DataFrame:
     from rare to common, the prefix, the matches it asks for and how typical it is."""
     t = settings.similarity
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            out = []
-            for set_id, size, hashes, counts in zip(*[c.to_pylist() for c in batch.columns]):
-                h = np.concatenate([np.frombuffer(x, np.uint64) for x in hashes])
-                c = np.concatenate([np.frombuffer(x, np.int32) for x in counts])
-                order = np.lexsort((h, c))
-                h, c = h[order], c[order]
-                spare = size - -(-t * size // 100) - (size - len(h))  # shared shingles that may be missing elsewhere
-                cost = np.cumsum(c - 1, dtype=np.float64)
-                best = min(range(1, settings.longest_match + 1), key=lambda m: (
-                    cost[min(spare + m, len(h)) - 1] * (1 + settings.verify_cost / m), m) if spare + m <= len(h) else (math.inf, m))
-                typical = float((c.sum() + size - len(h)) / size)
-                out.append((set_id, size, h.tobytes(), h[:spare + best].view(np.int64), best, typical))
-            if out:
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(c, k) for c, k in zip(zip(*out), [pa.int64(), pa.int64(), pa.binary(), pa.list_(pa.int64()), pa.int32(), pa.float64()])],
-                    ["set_id", "size", "hashes", "prefix", "matches", "typical"])
-
-    whole = shared.groupBy("set_id").agg(
-        F.first("size").alias("size"), F.sum(F.octet_length("hashes")).alias("bytes"), F.collect_list(F.struct("hashes", "counts")).alias("x"))
-    able = whole.where(100 * F.col("bytes") >= 8 * t * F.col("size")).select(
-        "set_id", "size", F.col("x.hashes").alias("hashes"), F.col("x.counts").alias("counts"))
-    return able.mapInArrow(run, "set_id long, size long, hashes binary, prefix array<long>, matches int, typical double")
+    def documents(table: pa.Table) -> pa.Table:
+        h, s, n, c = (np.concatenate([np.frombuffer(x, kind) for x in table.column(name).to_pylist()])
+                      for name, kind in (("hashes", np.uint64), ("sets", np.uint64), ("sizes", np.int32), ("counts", np.int32)))
+        order = np.lexsort((h, c, s))
+        h, s, n, c = h[order], s[order], n[order], c[order]
+        cuts = np.append(np.flatnonzero(np.append(True, s[1:] != s[:-1])), len(s))
+        out = []
+        for a, b in zip(cuts[:-1].tolist(), cuts[1:].tolist()):
+            size, shared_ones = int(n[a]), b - a
+            if 100 * shared_ones < t * size:
+                continue
+            spare = shared_ones - -(-t * size // 100)  # shared shingles that may be missing elsewhere
+            cost = np.cumsum(c[a:b] - 1, dtype=np.float64)
+            best = min(range(1, settings.longest_match + 1), key=lambda m: (
+                cost[spare + m - 1] * (1 + settings.verify_cost / m), m) if spare + m <= shared_ones else (math.inf, m))
+            typical = float((c[a:b].sum() + size - shared_ones) / size)
+            out.append((int(s[a:a + 1].view(np.int64)[0]), size, h[a:b].tobytes(), h[a:a + spare + best].view(np.int64), best, typical))
+        kinds = [pa.int64(), pa.int64(), pa.binary(), pa.list_(pa.int64()), pa.int32(), pa.float64()]
+        return pa.table([pa.array(x, k) for x, k in zip(zip(*out) if out else [[]] * 6, kinds)],
+                        ["set_id", "size", "hashes", "prefix", "matches", "typical"])
+
+    return shared.groupBy("piece").applyInArrow(
+        documents, "set_id long, size long, hashes binary, prefix array<long>, matches int, typical double")
 
 
 def _root(parent: list[int], i: int) -> int:
