@@ -17,7 +17,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 SLICE_ROWS = 4096
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _FIRST_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
@@ -44,6 +44,7 @@ def text_slices(batches: Iterator[pa.RecordBatch], text_col: str, max_bytes: int
             stop = min(stop, at + max_rows)
             yield batch.slice(at, stop - at)
             at = stop
+    pa.default_memory_pool().release_unused()  # a Python worker outlives its tasks
 
 
 def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:

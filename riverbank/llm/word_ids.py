@@ -17,7 +17,7 @@ import tiktoken
 
 from riverbank.llm import segments as sg
 
-MOST_WORDS = 500_000
+MOST_WORDS = 300_000
 
 
 class WordEncoder:
