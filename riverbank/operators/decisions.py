@@ -8,16 +8,6 @@ from pyspark.sql import functions as F
 
 from riverbank.functions.columns import month_start
 
-# Tables with at most this many rows may be broadcast to every task.
-BROADCAST_ROWS = 100_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
-    """Broadcast ``df`` only after checking that it is small; otherwise leave
-    the join strategy to the planner."""
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
 
 def decisions(log: DataFrame) -> DataFrame:
     """One row per decision: a replayed decision (same id) is a copy and

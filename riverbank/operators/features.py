@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from riverbank.config import ADDED_FEATURES, BASELINE_FEATURES, FEATURES, FeatureSpec
@@ -79,13 +79,18 @@ def transaction_features(transactions: DataFrame, pop_owners: DataFrame, spec: F
         F.count(F.lit(1)).alias("n_rows"),
         F.count(amount).alias("n_amt"),
         F.sum(amount).alias("s_amt"),
-        F.sum(amount * amount).alias("q_amt"),
+        (F.var_pop(amount) * F.count(amount)).alias("own_dev"),
         F.count_if(F.col("channel").isin(*spec.digital_channels)).alias("n_dig"),
         F.count_if(F.col("direction") == "D").alias("n_d"),
         F.count_if(F.col("direction") == "C").alias("n_c"),
         F.max("txn_time").alias("last_ts"))
-    sums = ["n_rows", "n_amt", "s_amt", "q_amt", "n_dig", "n_d", "n_c"]
+    sums = ["n_rows", "n_amt", "s_amt", "dev", "n_dig", "n_d", "n_c"]
+    # Squares around the client's own mean: subtracting large sums of squares would lose digits.
+    client = Window.partitionBy("client_id")
+    mean = F.try_divide(F.sum("s_amt").over(client), F.sum("n_amt").over(client))
+    apart = F.try_divide(F.col("s_amt"), F.col("n_amt")) - mean
     monthly = (partial.join(pop_owners, "product_id")
+               .withColumn("dev", F.coalesce(F.col("own_dev") + F.col("n_amt") * apart * apart, F.lit(0.0)))
                .groupBy("client_id", "month")
                .agg(*[F.sum(c).alias(c) for c in sums], F.max("last_ts").alias("last_ts")))
     c = monthly.groupBy("client_id").agg(
@@ -94,7 +99,7 @@ def transaction_features(transactions: DataFrame, pop_owners: DataFrame, spec: F
         F.max("last_ts").alias("last_ts"),
         F.regr_slope(F.col("n_rows").cast("double"), month_number("month").cast("double")).alias("slope"))
     n_amt = F.col("n_amt")
-    var = (F.col("q_amt") - F.col("s_amt") * F.col("s_amt") / n_amt) / (n_amt - 1)
+    var = F.col("dev") / (n_amt - 1)
     return c.select(
         "client_id",
         (F.col("n_rows") / F.col("months")).alias("avg_txn_per_month"),

@@ -1,55 +1,21 @@
 """Classifier evaluation over any (label, score) frame.
 
 Curves are built from per-score counts: one grouping by score, then exact
-running sums over the distinct scores (``running_sums`` stays distributed
-when there are many), so no row-level sort is needed.
+running sums over the distinct scores, so no row-level sort is needed.
 """
 
 from __future__ import annotations
 
-import math
-
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riverbank.session import checkpoint
-
-RUNNING_LIMIT = 2_000_000
-ROWS_PER_RANGE = 1_000_000
-
+from riverbank.operators.ranking import running_sums
 
 def threshold_grid(first: int, last: int, step: int = 1, scale: int = 100) -> list[float]:
     """Thresholds ``k/scale`` for k = first..last, built exactly from integers."""
     return [k / scale for k in range(first, last + 1, step)]
 
 
-def running_sums(df: DataFrame, order: list, cols: list[str], limit: int = RUNNING_LIMIT) -> DataFrame:
-    """Add ``cum_<col>``: the sum of ``col`` over rows up to and including this
-    one in ``order`` (which must be a total order). Distributed for large inputs."""
-    order_cols = [F.col(c) if isinstance(c, str) else c for c in order]
-    n = df.limit(limit + 1).count()
-    if n <= limit:
-        w = Window.orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, 0)
-        for c in cols:
-            df = df.withColumn(f"cum_{c}", F.sum(c).over(w))
-        return df
-    total = df.count()
-    parts = max(df.sparkSession.sparkContext.defaultParallelism, math.ceil(total / ROWS_PER_RANGE))
-    ranged = checkpoint(df.repartitionByRange(parts, *order_cols).withColumn("_pid", F.spark_partition_id()))
-    w = Window.partitionBy("_pid").orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, 0)
-    local = ranged
-    for c in cols:
-        local = local.withColumn(f"_l_{c}", F.sum(c).over(w))
-    totals = ranged.groupBy("_pid").agg(*[F.sum(c).alias(f"_t_{c}") for c in cols])
-    before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    for c in cols:
-        totals = totals.withColumn(f"_o_{c}", F.coalesce(F.sum(f"_t_{c}").over(before), F.lit(0)))
-    out = local.join(F.broadcast(totals.select("_pid", *[f"_o_{c}" for c in cols])), "_pid")
-    for c in cols:
-        out = out.withColumn(f"cum_{c}", F.col(f"_l_{c}") + F.col(f"_o_{c}"))
-    return out.drop("_pid", *[f"_l_{c}" for c in cols], *[f"_o_{c}" for c in cols])
-
-
 def score_counts(scored: DataFrame, label: str = "label", score: str = "score") -> DataFrame:
     """Positives and negatives per distinct score, with counts at or above it."""
     g = scored.groupBy(F.col(score).alias("s")).agg(

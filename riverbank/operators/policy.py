@@ -20,10 +20,9 @@ from pyspark.sql import types as T
 
 from riverbank.config import FEATURES, PolicySpec
 from riverbank.functions.columns import dot, keyed_uniform
-from riverbank.operators.decisions import broadcast_if_small, decision_months
+from riverbank.operators.decisions import decision_months
 from riverbank.operators.economics import relationship_depth
-from riverbank.operators.metrics import running_sums
-from riverbank.operators.ranking import ordinal_rank, rank_normalize
+from riverbank.operators.ranking import ordinal_rank, rank_normalize, running_sums
 
 # Scaled inputs of the context, after the bias term, in order.
 CONTEXT_INPUTS = (*FEATURES, "risk", "value", "risk_x_value", "r_digital", "r_depth",
@@ -70,13 +69,11 @@ class ContextScaler:
         """Rank new rows against the fitted values: the share of fitted values
         strictly below ``x``, scaled as ``(count below) / (n - 1)`` and clipped."""
         n = fitted.count()
-        key = "__row"
-        new = df.withColumn(key, F.monotonically_increasing_id())
-        both = (fitted.select(F.col("x"), F.lit(1).alias("is_fit"), F.lit(None).cast("bigint").alias(key))
-                .unionByName(new.select(F.col(col).cast("double").alias("x"), F.lit(0).alias("is_fit"), key)))
-        cum = running_sums(both, ["x", "is_fit", key], ["is_fit"]).where(F.col("is_fit") == 0)
-        r = cum.select(key, F.least(F.lit(1.0), (F.col("cum_is_fit") / F.lit(max(n - 1, 1)))).alias(out))
-        return new.join(r, key).drop(key)
+        both = (fitted.select(F.col("x"), F.lit(1).cast("long").alias("fitted"))
+                .unionByName(df.select(F.col(col).cast("double").alias("x"), F.lit(0).cast("long").alias("fitted"))))
+        values = running_sums(both.groupBy("x").agg(F.sum("fitted").alias("fitted")), ["x"], ["fitted"])
+        ranks = values.select(F.col("x").alias("_x"), F.least(F.lit(1.0), (F.col("cum_fitted") - F.col("fitted")) / F.lit(max(n - 1, 1))).alias(out))
+        return df.join(ranks, F.col(col).cast("double").eqNullSafe(F.col("_x"))).drop("_x")
 
 
 def fit_context(dec: DataFrame) -> tuple[ContextScaler, DataFrame]:
@@ -201,7 +198,7 @@ def fit_policy(stats: DataFrame, schedule: DataFrame) -> DataFrame:
 def predict(contexts: DataFrame, policy: DataFrame, on=("month",)) -> DataFrame:
     """``theta . context`` for every action, using the snapshot matched on ``on``.
     The policy table has one row per month and action, so it is small."""
-    pol = broadcast_if_small(policy.select(*on, "action", "theta"))
+    pol = F.broadcast(policy.select(*on, "action", "theta"))
     j = contexts.select("decision_id", *on, "context").join(pol, list(on))
     return j.select("decision_id", "action", dot("theta", "context").alias("predicted"))
 

@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from riverbank.operators.ranking import SELECT_LIMIT, exact_quantiles
+from riverbank.operators.ranking import exact_quantiles, grouped_quantiles
 
 
 def month_range(spark, start: dt.date, end: dt.date) -> DataFrame:
@@ -96,48 +96,6 @@ def histograms(df: DataFrame, cols, by: str, k: int = 20) -> DataFrame:
         "n", F.when(~const, F.col("n") / (F.col("rows") * F.col("w"))).alias("density"))
 
 
-def grouped_quantiles(long: DataFrame, group: str, value: str, probs: list[float]) -> DataFrame:
-    """Exact interpolated quantiles of ``value`` per ``group`` as
-    (group, p, q). Groups with few distinct values are selected with one
-    windowed pass; larger ones fall back to ``exact_quantiles`` per group."""
-    spark = long.sparkSession
-    vals = long.where(F.col(value).isNotNull()).groupBy(group, F.col(value).alias("x")).agg(F.count(F.lit(1)).alias("c"))
-    sizes = vals.groupBy(group).agg(F.count(F.lit(1)).alias("d"), F.sum("c").alias("n")).collect()
-    out_rows = []
-    small = [r[group] for r in sizes if r.d <= SELECT_LIMIT]
-    big = [r[group] for r in sizes if r.d > SELECT_LIMIT]
-    if small:
-        w = Window.partitionBy(group).orderBy("x").rowsBetween(Window.unboundedPreceding, 0)
-        cum = (vals.where(F.col(group).isin(small)).withColumn("_hi", F.sum("c").over(w))
-               .withColumn("_lo", F.col("_hi") - F.col("c")))
-        n_of = {r[group]: r.n for r in sizes}
-        wanted = F.lit(False)
-        for g in small:
-            n = n_of[g]
-            rk = set()
-            for p in probs:
-                h = (n - 1) * p
-                rk |= {int(h // 1), int(-(-h // 1))}
-            for r in rk:
-                wanted = wanted | ((F.col(group) == g) & (F.col("_lo") <= r) & (F.col("_hi") > r))
-        picked = cum.where(wanted).select(group, "x", "_lo", "_hi").collect()
-        for g in small:
-            n = n_of[g]
-            rows = [r for r in picked if r[group] == g]
-
-            def at(rank):
-                return next(r.x for r in rows if r._lo <= rank < r._hi)
-            for p in probs:
-                h = (n - 1) * p
-                lo, hi = int(h // 1), int(-(-h // 1))
-                out_rows.append((g, p, at(lo) + (h - lo) * (at(hi) - at(lo))))
-    for g in big:
-        qs = exact_quantiles(long.where(F.col(group) == g), value, probs)
-        out_rows += [(g, p, q) for p, q in zip(probs, qs)]
-    gtype = dict(long.dtypes)[group]
-    return spark.createDataFrame(out_rows, f"{group} {gtype}, p double, q double")
-
-
 def describe(df: DataFrame, cols) -> DataFrame:
     """Count, mean, sample deviation, minimum, quartiles and maximum per column."""
     spark = df.sparkSession

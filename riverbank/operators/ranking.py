@@ -1,69 +1,59 @@
-"""Exact ranks, quantiles and bins that stay distributed at any size.
-
-A window without ``partitionBy`` (or one whose groups are huge) runs in a
-single task. These helpers check group sizes first: small groups use a plain
-window; large ones are range-partitioned on the full sort key (tie-break
-included, so even one repeated value spreads over many tasks), ranked inside
-each range partition and shifted by the counts of the partitions before it.
-Quantiles are found by exact selection on distinct values, narrowing with
-approximate split points until the candidate set is small.
+"""Exact ranks, running sums, quantiles and bins that stay distributed at any size.
+
+A window without ``partitionBy``, or one with a huge group, runs in a single
+task. Here rows are range-partitioned on the full sort key instead (tie-break included,
+so even one repeated value spreads over many tasks), summed inside each range and
+shifted by the totals of the ranges before it. Small and large inputs take the same path.
+Rows whose group is null form a group of their own.
 """
 
 from __future__ import annotations
 
 import math
+from functools import reduce
 
-from pyspark.ml.feature import Bucketizer
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riverbank.session import checkpoint
 
-# Largest group a single window task may rank.
-WINDOW_LIMIT = 2_000_000
-# Largest set of distinct values selected with one ordered window.
-SELECT_LIMIT = 100_000
-# Rows per range partition on the distributed rank path.
 ROWS_PER_RANGE = 1_000_000
 
 
-def _order_cols(order):
-    return [F.col(c) if isinstance(c, str) else c for c in order]
+def _same(cols: list[str]) -> Column:
+    """Equal values in ``cols`` and in those of the other frame, which begin with an underscore; null equals null."""
+    return reduce(lambda x, y: x & y, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in cols])
+
+
+def running_sums(df: DataFrame, order: list, cols: list[str], group: list | tuple = ()) -> DataFrame:
+    """Add ``cum_<col>``: the sum of ``col`` over the rows of the ``group`` up to and
+    including this one in ``order``, which must be a total order."""
+    return _stored_sums(checkpoint(df), order, cols, list(group))
+
 
+def _stored_sums(df: DataFrame, order: list, cols: list[str], group: list) -> DataFrame:
+    """``running_sums`` of a frame that is cheap to read more than once."""
+    keys = [F.col(c) if isinstance(c, str) else c for c in order]
+    parts = max(1, min(df.sparkSession.sparkContext.defaultParallelism, 64), math.ceil(df.count() / ROWS_PER_RANGE))
+    ranged = checkpoint(df.repartitionByRange(parts, *[F.col(g) for g in group], *keys).withColumn("part", F.spark_partition_id()))
+    within = Window.partitionBy("part", *group).orderBy(*keys).rowsBetween(Window.unboundedPreceding, 0)
+    before = Window.partitionBy(*[f"_{g}" for g in group]).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    totals = ranged.groupBy(F.col("part").alias("_part"), *[F.col(g).alias(f"_{g}") for g in group]).agg(*[F.sum(c).alias(f"_t_{c}") for c in cols])
+    offsets = totals.select("_part", *[f"_{g}" for g in group], *[F.coalesce(F.sum(f"_t_{c}").over(before), F.lit(0)).alias(f"_o_{c}") for c in cols])
+    local = ranged.select("*", *[F.sum(c).over(within).alias(f"_l_{c}") for c in cols])
+    joined = local.join(offsets, _same(["part", *group]))
+    return joined.select(*df.columns, *[(F.col(f"_l_{c}") + F.col(f"_o_{c}")).alias(f"cum_{c}") for c in cols])
 
-def ordinal_rank(df: DataFrame, order: list, group: list | tuple = (), rank_col: str = "rank",
-                 size_col: str = "n", window_limit: int = WINDOW_LIMIT) -> DataFrame:
-    """Add the 1-based ordinal position of each row in ``order`` within its
-    ``group`` (no shared ranks: ``order`` must end in a unique key), and the
-    group size."""
+
+def ordinal_rank(df: DataFrame, order: list, group: list | tuple = (), rank_col: str = "rank", size_col: str = "n") -> DataFrame:
+    """Add the 1-based position of each row in ``order`` within its ``group`` (no shared
+    ranks: ``order`` must end in a unique key), and the group size."""
     group = list(group)
-    sizes = df.groupBy(*group).agg(F.count(F.lit(1)).alias("_size"))
-    largest = sizes.agg(F.max("_size")).first()[0] or 0
-    if largest <= window_limit:
-        if group:
-            w = Window.partitionBy(*group).orderBy(*_order_cols(order))
-            return (df.withColumn(rank_col, F.row_number().over(w).cast("int"))
-                    .withColumn(size_col, F.count(F.lit(1)).over(Window.partitionBy(*group))))
-        ranked = df.withColumn(rank_col, F.row_number().over(Window.orderBy(*_order_cols(order))).cast("int"))
-        return ranked.crossJoin(F.broadcast(sizes.withColumnRenamed("_size", size_col)))
-    return _ranged_rank(df, order, group, sizes, rank_col, size_col)
-
-
-def _ranged_rank(df, order, group, sizes, rank_col, size_col):
-    total = sizes.agg(F.sum("_size")).first()[0]
-    parts = max(df.sparkSession.sparkContext.defaultParallelism, math.ceil(total / ROWS_PER_RANGE))
-    keys = [F.col(g) for g in group] + _order_cols(order)
-    ranged = checkpoint(df.repartitionByRange(parts, *keys).withColumn("_pid", F.spark_partition_id()))
-    local = ranged.withColumn(
-        "_local", F.row_number().over(Window.partitionBy("_pid", *group).orderBy(*_order_cols(order))))
-    counts = ranged.groupBy("_pid", *group).agg(F.count(F.lit(1)).alias("_cnt"))
-    before = Window.partitionBy(*group).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.withColumn("_offset", F.coalesce(F.sum("_cnt").over(before), F.lit(0))).drop("_cnt")
-    out = (local.join(offsets, ["_pid", *group])
-           .withColumn(rank_col, (F.col("_local") + F.col("_offset")).cast("int"))
-           .drop("_pid", "_local", "_offset"))
-    sized = sizes.withColumnRenamed("_size", size_col)
-    return out.join(sized, group) if group else out.crossJoin(F.broadcast(sized))
+    stored = checkpoint(df.withColumn("_one", F.lit(1).cast("long")))
+    ranked = _stored_sums(stored, order, ["_one"], group).withColumnRenamed("cum__one", rank_col)
+    sizes = stored.groupBy(*[F.col(g).alias(f"_{g}") for g in group]).agg(F.count(F.lit(1)).alias(size_col))
+    joined = ranked.join(sizes, _same(group)) if group else ranked.crossJoin(F.broadcast(sizes))
+    return joined.select(*df.columns, rank_col, size_col)
 
 
 def rank_normalize(df: DataFrame, value: str, key: str, group=(), out: str = "rank_norm") -> DataFrame:
@@ -82,58 +72,24 @@ def rank_bins(df: DataFrame, value: str, key: str, k: int, group=(), out: str =
     return r.withColumn(out, b.cast("int")).drop("_r", "_n")
 
 
+def grouped_quantiles(long: DataFrame, group: str, value: str, probs: list[float]) -> DataFrame:
+    """Exact, linearly interpolated quantiles of the non-null values of each group, as (group, p, q)."""
+    x = F.col(value).cast("double")
+    values = checkpoint(long.where(x.isNotNull() & ~F.isnan(x)).groupBy(F.col(group), x.alias("x")).agg(F.count(F.lit(1)).alias("c")))
+    summed = _stored_sums(values, ["x"], ["c"], [group])
+    sizes = values.groupBy(F.col(group).alias(f"_{group}")).agg(F.sum("c").alias("size"))
+    place = (F.col("size") - 1) * F.col("p")
+    at = summed.join(sizes, _same([group])).select(
+        group, "x", "size", (F.col("cum_c") - F.col("c")).alias("lo"), F.col("cum_c").alias("hi"), F.explode(F.array(*[F.lit(float(p)) for p in probs])).alias("p"))
+    low, high = [(F.col("lo") <= r) & (F.col("hi") > r) for r in (F.floor(place), F.ceil(place))]
+    ends = at.where(low | high).groupBy(group, "p", place.alias("h")).agg(F.max(F.when(low, F.col("x"))).alias("a"), F.max(F.when(high, F.col("x"))).alias("b"))
+    return ends.select(group, "p", (F.col("a") + (F.col("h") - F.floor("h")) * (F.col("b") - F.col("a"))).alias("q"))
+
+
 def exact_quantiles(df: DataFrame, col: str, probs: list[float]) -> list[float | None]:
-    """Linearly interpolated quantiles of the non-null values of ``col``,
-    exact, without sending the column to one task or to the driver."""
-    x = df.select(F.col(col).cast("double").alias("x")).where(F.col("x").isNotNull() & ~F.isnan("x"))
-    vals = x.groupBy("x").agg(F.count(F.lit(1)).alias("c"))
-    n = vals.agg(F.sum("c")).first()[0] or 0
-    if n == 0:
-        return [None for _ in probs]
-    wanted = {}
-    for p in probs:
-        h = (n - 1) * p
-        wanted[p] = (h, math.floor(h), math.ceil(h))
-    ranks = sorted({r for _, lo, hi in wanted.values() for r in (lo, hi)})
-    at = _select_ranks(vals, ranks)
-    out = []
-    for p in probs:
-        h, lo, hi = wanted[p]
-        out.append(at[lo] + (h - lo) * (at[hi] - at[lo]))
-    return out
-
-
-def _select_ranks(vals: DataFrame, ranks: list[int], depth: int = 0) -> dict[int, float]:
-    """Values at 0-based positions ``ranks`` of the expanded, sorted multiset
-    given as distinct values ``x`` with counts ``c``."""
-    d = vals.count()
-    if d <= SELECT_LIMIT or depth > 8:
-        w = Window.orderBy("x").rowsBetween(Window.unboundedPreceding, 0)
-        cum = vals.withColumn("_hi", F.sum("c").over(w)).withColumn("_lo", F.col("_hi") - F.col("c"))
-        cond = F.lit(False)
-        for r in ranks:
-            cond = cond | ((F.col("_lo") <= r) & (F.col("_hi") > r))
-        rows = cum.where(cond).select("x", "_lo", "_hi").collect()
-        return {r: next(row.x for row in rows if row._lo <= r < row._hi) for r in ranks}
-    # Split the distinct values into ~512 ranges at approximate quantiles of
-    # the distinct values, count each range, and recurse into the needed ones.
-    probs = [i / 512 for i in range(1, 512)]
-    edges = vals.agg(F.percentile_approx("x", probs, 10000).alias("e")).first().e
-    splits = [-math.inf] + sorted(set(edges)) + [math.inf]
-    b = Bucketizer(splits=splits, inputCol="x", outputCol="_b").transform(vals)
-    counts = sorted((r._b, r.cnt) for r in b.groupBy("_b").agg(F.sum("c").alias("cnt")).collect())
-    result, start, need = {}, 0, {}
-    for bucket, cnt in counts:
-        for r in ranks:
-            if start <= r < start + cnt:
-                need.setdefault(bucket, []).append((r, r - start))
-        start += cnt
-    for bucket, pairs in need.items():
-        sub = b.where(F.col("_b") == bucket).select("x", "c")
-        got = _select_ranks(sub, sorted({lr for _, lr in pairs}), depth + 1)
-        for r, lr in pairs:
-            result[r] = got[lr]
-    return result
+    """The quantiles of one whole column; only they reach the driver."""
+    found = {r["p"]: r["q"] for r in grouped_quantiles(df.select(F.lit(0).alias("g"), F.col(col).alias("v")), "g", "v", sorted(set(probs))).collect()}
+    return [found.get(float(p)) for p in probs]
 
 
 def quantile_edges(df: DataFrame, col: str, k: int) -> list[float]:

@@ -11,7 +11,7 @@ from riverbank.config import Portfolio, PolicySpec
 from riverbank.functions.columns import keyed_uniform, l2_norm
 from riverbank.operators import policy as PO
 from riverbank.operators.decisions import (
-    best_of, broadcast_if_small, catalog_actions, decision_months, decisions, expected_reward_array, last_periods,
+    best_of, catalog_actions, decision_months, decisions, expected_reward_array, last_periods,
 )
 from riverbank.operators.ranking import exact_quantiles, fixed_bins, quantile_bins, rank_bins
 from riverbank.plans.decisions import (
@@ -288,7 +288,7 @@ def policy_evolution_by_segment(spark: SparkSession, base_dir: str) -> DataFrame
     seg = low.unionByName(high).select("decision_id", "archetype", "bin_type", "bin", "context")
     snaps = run.policy.where(F.col("m").isin(*SNAPSHOT_POSITIONS)).select(
         F.col("m").alias("snapshot"), "action", "theta")
-    snaps = broadcast_if_small(snaps)
+    snaps = F.broadcast(snaps)
     from riverbank.functions.columns import dot
     pred = seg.crossJoin(snaps).select("decision_id", "archetype", "bin_type", "bin", "snapshot", "action",
                                        dot("theta", "context").alias("predicted"))
