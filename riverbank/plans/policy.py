@@ -299,8 +299,11 @@ def policy_evolution_by_segment(spark: SparkSession, base_dir: str) -> DataFrame
         F.count(F.lit(1)).alias("_n"), *[F.count_if(F.col("policy_action") == a).alias(a) for a in run.actions])
     long = g.select("snapshot", "archetype", "bin_type", "bin", "_n",
                     F.inline(F.array(*[F.struct(F.lit(a).alias("action"), F.col(a).alias("_k")) for a in run.actions])))
-    return long.select("snapshot", "archetype", "bin_type", "bin", "action",
-                       F.coalesce(F.col("_k") / F.col("_n"), F.lit(0.0)).alias("share"))
+    bins = F.array(*[F.struct(F.lit(a).alias("archetype"), F.lit(t).alias("bin_type"), F.lit(i).alias("bin"))
+                     for a, t in (("low", "tenure_band"), ("high", "digital_quartile")) for i in range(1, 5)])
+    every = snaps.select("snapshot", "action").distinct().select("snapshot", "action", F.inline(bins))   # at most 9 x 4 x 8 rows
+    keys = ["snapshot", "archetype", "bin_type", "bin", "action"]
+    return every.join(long, keys, "left").select(*keys, F.coalesce(F.try_divide("_k", "_n"), F.lit(0.0)).alias("share"))
 
 
 def best_action_by_segment(spark: SparkSession, base_dir: str) -> DataFrame:
