@@ -160,7 +160,7 @@ def codec(model: bytes) -> PieceCodec:
     return _codecs[key]
 
 
-def read_file(spark, path: str) -> bytes:
+def read_file(path: str) -> bytes:
     """A vocabulary file's bytes, read where the session's plan is made."""
     with open(path, "rb") as file:
         return file.read()
@@ -193,5 +193,5 @@ def encoded_documents(spark, base_dir: str, tokenizer_dir: str | None = None) ->
     """Digests of every document's ids and of the text they decode to."""
     import os
 
-    model = read_file(spark, f"{tokenizer_dir or os.environ['TOKENIZER_DIR']}/piece_bpe_32k.model")
+    model = read_file(f"{tokenizer_dir or os.environ['TOKENIZER_DIR']}/piece_bpe_32k.model")
     return encoding_digests(spark.read.parquet(f"{base_dir}/documents.parquet").select("doc_id", "text"), model)

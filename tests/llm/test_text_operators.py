@@ -43,7 +43,7 @@ ODD = [(1, None), (2, ""), (3, " \n\t "), (4, "one"), (4, "one"), (None, "two wo
 
 def test_odd_rows_pass_every_text_operator(spark):
     """Null, empty, blank, very long and repeated rows, null ids and no rows at all."""
-    ranks, model = _tokenizer("byte_bpe_50k.tiktoken"), piece_bpe.read_file(spark, _tokenizer("piece_bpe_32k.model"))
+    ranks, model = _tokenizer("byte_bpe_50k.tiktoken"), piece_bpe.read_file(_tokenizer("piece_bpe_32k.model"))
     labels = spark.createDataFrame([(2, 0), (4, 1)], "doc_id long, quality int")
     for rows in (ODD, []):
         docs = _docs(spark, rows)
