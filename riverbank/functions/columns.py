@@ -38,11 +38,6 @@ def l2_norm(a) -> Column:
     return F.sqrt(F.aggregate(_col(a), F.lit(0.0), lambda acc, v: acc + v * v))
 
 
-def safe_ratio(num, den) -> Column:
-    """num / den, or 0 when den is 0 or NULL."""
-    return F.coalesce(F.try_divide(_col(num).cast("double"), _col(den).cast("double")), F.lit(0.0))
-
-
 def month_start(c) -> Column:
     return F.trunc(_col(c), "month")
 
@@ -51,9 +46,3 @@ def month_number(c) -> Column:
     """The month ordinal ``year*12 + month``."""
     x = _col(c)
     return F.year(x) * 12 + F.month(x)
-
-
-def argmax_first(values) -> Column:
-    """1-based position of the largest value; the first wins a tie."""
-    v = _col(values)
-    return F.array_position(v, F.array_max(v))
