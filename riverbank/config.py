@@ -10,7 +10,7 @@ import datetime as dt
 from dataclasses import dataclass, field, replace
 
 
-def _add_months(d: dt.date, months: int) -> dt.date:
+def months_after(d: dt.date, months: int) -> dt.date:
     y, m = divmod(d.year * 12 + d.month - 1 + months, 12)
     return dt.date(y, m + 1, d.day)
 
@@ -47,7 +47,7 @@ class FeatureSpec:
     def as_of(cls, ref: dt.date, months: int = 9, horizon_days: int = 89, **kw) -> "FeatureSpec":
         """The spec for another reference date: a `months` window ending the day
         before `ref`, and a horizon `horizon_days` after it."""
-        start = _add_months(ref, -months)
+        start = months_after(ref, -months)
         last = ref - dt.timedelta(days=1)
         return cls(
             ref=ref,

@@ -153,18 +153,15 @@ class Bundle:
     score_range: tuple = (None, None)
 
     def save(self, path: str) -> None:
-        self.model.write().overwrite().save(os.path.join(path, "model"))
+        self.model.write().save(os.path.join(path, "model"))
         meta = {"threshold": self.threshold, "features": self.features, "metrics": self.metrics,
                 "params": self.params, "score_range": list(self.score_range)}
         from pyspark.sql import SparkSession
-        SparkSession.getActiveSession().createDataFrame([(json.dumps(meta),)], "meta string").coalesce(1).write.mode("overwrite").json(
+        SparkSession.getActiveSession().createDataFrame([(json.dumps(meta),)], "meta string").coalesce(1).write.json(
             os.path.join(path, "meta"))
 
     @classmethod
     def load(cls, spark, path: str) -> "Bundle":
-        local = path[len("file:"):] if path.startswith("file:") else path
-        if "://" not in local and not os.path.exists(os.path.join(local, "model")):
-            raise FileNotFoundError(f"no model bundle at {path}")
         model = PipelineModel.load(os.path.join(path, "model"))
         meta = json.loads(spark.read.json(os.path.join(path, "meta")).first().meta)
         return cls(model, meta["threshold"], meta["features"], meta["metrics"], meta["params"],
@@ -196,6 +193,16 @@ def score_with(bundle: Bundle, features: DataFrame) -> DataFrame:
         "client_id", "churn_probability", "churn_risk_score", "predicted_churn")
 
 
+def fit_fixed(features: DataFrame, spec: ModelSpec) -> Bundle:
+    """One fit with the settings' own parameters, without a search. Churners weigh together
+    ``minority_ratio`` times as much as the rest, and never less than their number."""
+    rows = features.select(*[F.col(c).cast("double").alias(c) for c in FEATURES], F.col(LABEL).cast("int").alias(LABEL))
+    n = rows.agg(F.count_if(F.col(LABEL) == 1).alias("pos"), F.count_if(F.col(LABEL) == 0).alias("neg")).first()
+    weight = max(1.0, spec.minority_ratio * n.neg / max(n.pos, 1))
+    model = pipeline(spec.params, FEATURES, spec.seed, spec.max_iter, True).fit(with_weight(rows, weight))
+    return Bundle(model, 0.5, list(FEATURES), params={"positive_weight": weight})
+
+
 @dataclass
 class TrainingRun:
     bundle: Bundle

@@ -3,9 +3,9 @@
 One ridge-regression reward model per action, refitted after each month on
 all training rows so far. Because logged actions never depend on the learned
 policy and the sufficient statistics (counts, X'X, X'r) add up, the month
-loop disappears: partial Gram matrices are built per Arrow batch, summed per
-(month, action), accumulated over months, and only the small 28 x 28 systems
-are solved in Python.
+loop disappears: each task builds one partial Gram matrix per month and action,
+Spark sums them with map-side combining, they are accumulated over months, and
+only the small 28 x 28 systems are solved in Python.
 """
 
 from __future__ import annotations
@@ -14,7 +14,9 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -23,6 +25,8 @@ from riverbank.functions.columns import dot, keyed_uniform
 from riverbank.operators.decisions import decision_months
 from riverbank.operators.economics import relationship_depth
 from riverbank.operators.ranking import ordinal_rank, rank_normalize, running_sums
+from riverbank.session import checkpoint
+from riverbank.sources.sinks import stored
 
 # Scaled inputs of the context, after the bias term, in order.
 CONTEXT_INPUTS = (*FEATURES, "risk", "value", "risk_x_value", "r_digital", "r_depth",
@@ -58,12 +62,14 @@ class ContextScaler:
             zs.append(F.lit(0.0) if not sd else (F.col(c).cast("double") - F.lit(self.means[c])) / F.lit(sd))
         return inputs.withColumn("context", F.array(*zs))
 
-    def save(self, path: str, spark) -> None:
+    def save(self, out_dir: str | None = None) -> None:
+        """Write the means and deviations, and the values that new rows are ranked against."""
+        spark = self.depth_values.sparkSession
         rows = [(c, float(self.means[c]) if self.means[c] is not None else None,
                  float(self.stds[c]) if self.stds[c] is not None else None) for c in CONTEXT_INPUTS]
-        spark.createDataFrame(rows, "input string, mean double, std double").write.mode("overwrite").parquet(f"{path}/scaler")
-        self.digital_values.write.mode("overwrite").parquet(f"{path}/rank_digital")
-        self.depth_values.write.mode("overwrite").parquet(f"{path}/rank_depth")
+        stored(spark.createDataFrame(rows, "input string, mean double, std double"), "context_scaler", out_dir=out_dir)
+        stored(self.digital_values, "context_digital_ranks", out_dir=out_dir)
+        stored(self.depth_values, "context_depth_ranks", out_dir=out_dir)
 
     def rank_new(self, df: DataFrame, col: str, fitted: DataFrame, out: str) -> DataFrame:
         """Rank new rows against the fitted values: the share of fitted values
@@ -77,8 +83,9 @@ class ContextScaler:
 
 
 def fit_context(dec: DataFrame) -> tuple[ContextScaler, DataFrame]:
-    """Fit the scaler on ``dec`` and return it with ``dec`` plus ``context``."""
-    inp = context_inputs(dec)
+    """Fit the scaler on ``dec`` and return it with ``dec`` plus ``context``. The
+    ranked inputs are stored, so the log is ranked once for both."""
+    inp = checkpoint(context_inputs(dec))
     aggs = []
     for c in CONTEXT_INPUTS:
         aggs += [F.avg(c).alias(f"m_{c}"), F.stddev_pop(c).alias(f"s_{c}")]
@@ -107,29 +114,20 @@ def ramp_selection(dec: DataFrame, spec: PolicySpec = PolicySpec(), months: Data
     return out.withColumn("train", F.coalesce("_keep", F.lit(True))).drop("_keep")
 
 
-_PARTIAL_SCHEMA = T.StructType([
-    T.StructField("month", T.DateType()), T.StructField("action", T.StringType()),
-    T.StructField("n", T.LongType()), T.StructField("xtx", T.ArrayType(T.DoubleType())),
-    T.StructField("xtr", T.ArrayType(T.DoubleType())),
-])
+_SUMS_SCHEMA = "month date, action string, sums array<double>"
+_GRAM_SCHEMA = "month date, action string, n bigint, xtx array<double>, xtr array<double>"
 
 
 def _partial_grams(batches):
+    """One row per month and action of the task: n, X'X and X'r in one flat array."""
+    sums = {}
     for pdf in batches:
-        if pdf.empty:
-            continue
-        for (month, action), g in pdf.groupby(["month", "action"], sort=False):
+        for key, g in pdf.groupby(["month", "action"], sort=False):
             x = np.vstack(g["context"].to_numpy()).astype(float)
-            r = g["reward"].to_numpy(dtype=float)
-            yield pd.DataFrame({"month": [month], "action": [action], "n": [len(g)],
-                                "xtx": [(x.T @ x).ravel().tolist()], "xtr": [(x.T @ r).tolist()]})
-
-
-def _sum_grams(pdf: pd.DataFrame) -> pd.DataFrame:
-    xtx = np.sum(np.vstack(pdf["xtx"].to_numpy()), axis=0)
-    xtr = np.sum(np.vstack(pdf["xtr"].to_numpy()), axis=0)
-    return pd.DataFrame({"month": [pdf["month"].iloc[0]], "action": [pdf["action"].iloc[0]],
-                         "n": [int(pdf["n"].sum())], "xtx": [xtx.tolist()], "xtr": [xtr.tolist()]})
+            part = np.concatenate([[len(g)], (x.T @ x).ravel(), x.T @ g["reward"].to_numpy(dtype=float)])
+            sums[key] = sums[key] + part if key in sums else part
+    if sums:
+        yield pd.DataFrame([(*key, part) for key, part in sums.items()], columns=["month", "action", "sums"])
 
 
 def _accumulate(pdf: pd.DataFrame) -> pd.DataFrame:
@@ -144,9 +142,13 @@ def _accumulate(pdf: pd.DataFrame) -> pd.DataFrame:
 
 def month_partials(train: DataFrame) -> DataFrame:
     """Per (month, action) sums n, X'X and X'r of training rows
-    (month, action, context, reward), built per Arrow batch and then summed."""
-    partial = train.select("month", "action", "context", "reward").mapInPandas(_partial_grams, _PARTIAL_SCHEMA)
-    return partial.groupBy("month", "action").applyInPandas(_sum_grams, _PARTIAL_SCHEMA)
+    (month, action, context, reward)."""
+    partial = train.select("month", "action", "context", "reward").mapInPandas(_partial_grams, _SUMS_SCHEMA)
+    total = partial.groupBy("month", "action").agg(Summarizer.sum(array_to_vector("sums")).alias("v"))
+    s = F.col("s")
+    return total.select("month", "action", vector_to_array("v").alias("s")).select(
+        "month", "action", s[0].cast("bigint").alias("n"), F.slice(s, 2, DIM * DIM).alias("xtx"),
+        F.slice(s, 2 + DIM * DIM, DIM).alias("xtr"))
 
 
 def accumulate(partials: DataFrame, months: DataFrame, actions: DataFrame) -> DataFrame:
@@ -154,7 +156,7 @@ def accumulate(partials: DataFrame, months: DataFrame, actions: DataFrame) -> Da
     without rows (the grid is months x actions, small at any data size)."""
     grid = F.broadcast(months.select("month")).crossJoin(F.broadcast(actions.select("action")))
     full = grid.join(partials, ["month", "action"], "left")
-    return full.groupBy("action").applyInPandas(_accumulate, _PARTIAL_SCHEMA)
+    return full.groupBy("action").applyInPandas(_accumulate, _GRAM_SCHEMA)
 
 
 def gram_statistics(train: DataFrame, months: DataFrame, actions: DataFrame) -> DataFrame:
@@ -203,13 +205,25 @@ def predict(contexts: DataFrame, policy: DataFrame, on=("month",)) -> DataFrame:
     return j.select("decision_id", "action", dot("theta", "context").alias("predicted"))
 
 
-def greedy(predicted: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Highest prediction per decision; the lower action_idx wins a tie."""
-    j = predicted.join(F.broadcast(catalog.select("action", "action_idx")), "action")
-    g = j.groupBy("decision_id").agg(
-        F.max_by(F.struct("action", "predicted"),
-                 F.struct("predicted", (-F.col("action_idx")).alias("neg"))).alias("b"))
-    return g.select("decision_id", F.col("b.action").alias("policy_action"), F.col("b.predicted").alias("predicted"))
+def action_options(policy: DataFrame, catalog: DataFrame, *keys: str) -> DataFrame:
+    """The actions to choose from, as one array ``options`` per value of ``keys`` (months or
+    snapshots: few rows at any data size)."""
+    named = policy.join(F.broadcast(catalog.select("action", "action_idx")), "action")
+    return named.groupBy(*keys).agg(F.collect_list(F.struct("theta", "action_idx", "action")).alias("options"))
+
+
+def best_option() -> Column:
+    """The row's best of its ``options`` for its ``context``, as (predicted, order, action):
+    the highest prediction, and the lower action_idx on a tie."""
+    return F.array_max(F.transform("options", lambda o: F.struct(
+        dot(o["theta"], F.col("context")).alias("predicted"), (-o["action_idx"]).alias("order"), o["action"].alias("action"))))
+
+
+def with_greedy_action(contexts: DataFrame, policy: DataFrame, catalog: DataFrame) -> DataFrame:
+    """``contexts`` with ``policy_action`` and its ``predicted`` reward under the
+    snapshot of the row's month. Chosen inside each row, without a shuffle."""
+    j = contexts.join(F.broadcast(action_options(policy, catalog, "month")), "month").withColumn("_best", best_option())
+    return j.select(*contexts.columns, F.col("_best.action").alias("policy_action"), F.col("_best.predicted").alias("predicted"))
 
 
 def epsilon_greedy(greedy_actions: DataFrame, eps: DataFrame, actions: list[str], seed: int = 42) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,7 +20,8 @@ from riverbank.plans.decisions import (
     segment_quantiles,
 )
 from riverbank.plans.sqlparts import sql_uniform
-from riverbank.session import checkpoint
+from riverbank.session import checkpoint, ensure_checkpoint_dir
+from riverbank.sources.sinks import stored
 from riverbank.sources.tables import read_catalog, read_decision_log
 
 
@@ -41,7 +43,7 @@ def run_policy(dec: DataFrame, catalog: DataFrame, spec: PolicySpec = PolicySpec
     """The whole learning run over a decision log (already deduplicated)."""
     months = decision_months(dec)
     scaler, ctx = PO.fit_context(dec)
-    ctx = checkpoint(ctx.join(F.broadcast(months), "month"))
+    ctx = ctx.join(F.broadcast(months), "month")
     sel = PO.ramp_selection(ctx.drop("m"), spec)
     train = sel.where("train").select("month", "action", "context", "reward")
     schedule = learning_schedule_frame(dec, catalog, spec)
@@ -56,7 +58,8 @@ def load_run(spark: SparkSession, base_dir: str, spec: PolicySpec = PolicySpec()
 
 def context_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
     dec = decisions(read_decision_log(spark, base_dir))
-    _, ctx = PO.fit_context(dec)
+    scaler, ctx = PO.fit_context(dec)
+    scaler.save()
     return ctx.select("decision_id", "context")
 
 
@@ -72,13 +75,11 @@ def action_gram_statistics(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def policy_learning_run(spark: SparkSession, base_dir: str) -> DataFrame:
-    return load_run(spark, base_dir).policy.select("month", "m", "action", "n", "fitted", "theta")
-
-
-def write_policy(run: PolicyRun, path: str) -> None:
-    """The policy snapshot table, with the scaler and rank lookup beside it."""
-    run.policy.write.mode("overwrite").parquet(f"{path}/policy")
-    run.scaler.save(path, run.dec.sparkSession)
+    """Learn the policy and write every month's snapshot, with the scaler and rank lookup that new contexts need."""
+    run = load_run(spark, base_dir)
+    out_dir = f"{ensure_checkpoint_dir(spark).rstrip('/')}/policy-{uuid.uuid4().hex}"
+    run.scaler.save(out_dir)
+    return stored(run.policy.select("month", "m", "action", "n", "fitted", "theta"), "policy", out_dir=out_dir)
 
 
 def predictions(run: PolicyRun) -> DataFrame:
@@ -86,7 +87,8 @@ def predictions(run: PolicyRun) -> DataFrame:
 
 
 def greedy_actions(run: PolicyRun) -> DataFrame:
-    return PO.greedy(predictions(run), run.catalog)
+    """Every decision with its greedy action and that action's predicted reward."""
+    return PO.with_greedy_action(run.dec, run.policy, run.catalog)
 
 
 def predicted_action_rewards(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -94,20 +96,19 @@ def predicted_action_rewards(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def greedy_policy_actions(spark: SparkSession, base_dir: str) -> DataFrame:
-    return greedy_actions(load_run(spark, base_dir))
+    return greedy_actions(load_run(spark, base_dir)).select("decision_id", "policy_action", "predicted")
 
 
 def epsilon_greedy_actions(spark: SparkSession, base_dir: str) -> DataFrame:
     run = load_run(spark, base_dir)
-    g = greedy_actions(run).join(run.dec.select("decision_id", "month"), "decision_id")
+    g = greedy_actions(run)
     eps = run.schedule.select("month", "epsilon").distinct()
     return PO.epsilon_greedy(g, eps, run.actions, run.spec.seed)
 
 
 def policy_decisions(run: PolicyRun) -> DataFrame:
     """Decisions with their policy action and that action's logged expected reward."""
-    g = greedy_actions(run)
-    d = run.dec.join(g, "decision_id")
+    d = greedy_actions(run)
     er = expected_reward_array(run.actions)
     pos = F.array_position(F.array(*[F.lit(a) for a in run.actions]), F.col("policy_action"))
     return d.withColumn("policy_er", F.element_at(er, pos.cast("int")))
@@ -288,13 +289,8 @@ def policy_evolution_by_segment(spark: SparkSession, base_dir: str) -> DataFrame
     seg = low.unionByName(high).select("decision_id", "archetype", "bin_type", "bin", "context")
     snaps = run.policy.where(F.col("m").isin(*SNAPSHOT_POSITIONS)).select(
         F.col("m").alias("snapshot"), "action", "theta")
-    snaps = F.broadcast(snaps)
-    from riverbank.functions.columns import dot
-    pred = seg.crossJoin(snaps).select("decision_id", "archetype", "bin_type", "bin", "snapshot", "action",
-                                       dot("theta", "context").alias("predicted"))
-    cat = F.broadcast(run.catalog.select("action", "action_idx"))
-    best = (pred.join(cat, "action").groupBy("decision_id", "archetype", "bin_type", "bin", "snapshot")
-            .agg(F.max_by("action", F.struct("predicted", (-F.col("action_idx")).alias("neg"))).alias("policy_action")))
+    options = F.broadcast(PO.action_options(snaps, run.catalog, "snapshot"))   # nine rows
+    best = seg.crossJoin(options).select("snapshot", "archetype", "bin_type", "bin", PO.best_option()["action"].alias("policy_action"))
     g = best.groupBy("snapshot", "archetype", "bin_type", "bin").agg(
         F.count(F.lit(1)).alias("_n"), *[F.count_if(F.col("policy_action") == a).alias(a) for a in run.actions])
     long = g.select("snapshot", "archetype", "bin_type", "bin", "_n",
