@@ -15,6 +15,7 @@ from riverbank.operators.decisions import (
 )
 from riverbank.operators.ranking import exact_quantiles, fixed_bins, ordinal_rank, quantile_bins, rank_normalize
 from riverbank.plans.sqlparts import sql_uniform
+from riverbank.sources.sinks import stored
 from riverbank.sources.tables import read_catalog, read_decision_log, read_table
 
 SEED = 42
@@ -269,26 +270,11 @@ def incremental_action_rewards(spark: SparkSession, base_dir: str) -> DataFrame:
 APPEND_COLUMNS = ["decision_id", "client_id", "reference_date", "action", "reward"]
 
 
-def append_batches(frames: list[DataFrame]) -> DataFrame:
-    """Union of batches by column name, keeping duplicates."""
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
-
-
-def append_month(batch: DataFrame, path: str) -> None:
-    """Append one month of decisions to the log table partitioned by month."""
-    batch.withColumn("month", F.trunc("reference_date", "month")).write.mode("append").partitionBy("month").parquet(path)
-
-
 def decision_log_append(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The log rebuilt from its monthly batches appended in order."""
+    """Write the log partitioned by decision month, each month's batch beside the others and
+    repeats kept, and return the written log."""
     log = read_decision_log(spark, base_dir).select(*APPEND_COLUMNS)
-    months = [r.month for r in log.select(F.trunc("reference_date", "month").alias("month")).distinct()
-              .orderBy("month").collect()]
-    batches = [log.where(F.trunc("reference_date", "month") == F.lit(m)) for m in months]
-    return append_batches(batches) if batches else log
+    return stored(log.withColumn("month", F.trunc("reference_date", "month")), "decision_log", ["month"]).drop("month")
 
 
 def learning_schedule_frame(dec: DataFrame, cat: DataFrame, spec: PolicySpec = PolicySpec()) -> DataFrame:

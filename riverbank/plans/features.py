@@ -12,6 +12,7 @@ from riverbank.operators import features as FT
 from riverbank.operators.labels import at_risk_population as _at_risk, churn_labels as _labels
 from riverbank.plans.ingest import load_typed
 from riverbank.session import in_parallel
+from riverbank.sources.sinks import stored
 from riverbank.plans.sqlparts import (
     TYPED_BALANCES_SELECT, TYPED_CONTACTS_SELECT, TYPED_HOLDERS_SELECT, TYPED_PRODUCTS_SELECT,
     TYPED_TRANSACTIONS_SELECT,
@@ -50,16 +51,25 @@ def feature_tables(spark: SparkSession, base_dir: str, spec: FeatureSpec = DEFAU
 
 
 def churn_features_raw(spark: SparkSession, base_dir: str, spec: FeatureSpec = DEFAULT_SPEC) -> DataFrame:
-    t = load_typed(spark, base_dir)
-    return FT.raw_features(t, spec).select("client_id", *BASELINE_FEATURES, "churned")
+    """Write the baseline features, unfilled, and return them."""
+    raw = FT.raw_features(load_typed(spark, base_dir), spec)
+    return stored(raw.select("client_id", *BASELINE_FEATURES, "churned"), "features_raw")
 
 
 def churn_features_clean(spark: SparkSession, base_dir: str, spec: FeatureSpec = DEFAULT_SPEC) -> DataFrame:
-    return feature_tables(spark, base_dir, spec)["clean"]
+    """Write the filled baseline features, and beside them how many values each rule filled."""
+    tables = feature_tables(spark, base_dir, spec)
+    report = FT.imputation_report(tables["raw20"], tables["imputation"])
+    stored(report.where(F.col("feature").isin(*BASELINE_FEATURES)), "features_clean_fills")
+    return stored(tables["clean"], "features_clean")
 
 
 def churn_features_enhanced(spark: SparkSession, base_dir: str, spec: FeatureSpec = DEFAULT_SPEC) -> DataFrame:
-    return feature_tables(spark, base_dir, spec)["enhanced"]
+    """Write all twenty filled features and return them. Clients listed with conflicting
+    attributes are written beside them; their attributes count as unknown."""
+    typed = load_typed(spark, base_dir)
+    stored(FT.holder_conflicts(typed["account_holders"]), "conflicting_holders")
+    return stored(FT.feature_tables(typed, spec)["enhanced"], "features_enhanced")
 
 
 def raw_twenty(spark: SparkSession, base_dir: str, spec: FeatureSpec = DEFAULT_SPEC) -> DataFrame:
@@ -72,18 +82,9 @@ def imputation_report(spark: SparkSession, base_dir: str, spec: FeatureSpec = DE
     return FT.imputation_report(ft["raw20"], ft["imputation"])
 
 
-def write_feature_tables(spark: SparkSession, base_dir: str, out_dir: str, spec: FeatureSpec = DEFAULT_SPEC) -> None:
-    """Write the raw, clean and enhanced feature tables, overwriting."""
-    from riverbank.sources.sinks import write_table
-
-    ft = feature_tables(spark, base_dir, spec)
-    for name in ("raw", "clean", "enhanced"):
-        write_table(ft[name], f"{out_dir}/features_{name}")
-
-
 def monthly_feature_snapshots(spark: SparkSession, base_dir: str, refs=SNAPSHOT_REFS) -> DataFrame:
     """The enhanced feature table as of each reference date, with that date's
-    own window, horizon, recency fill and medians."""
+    own window, horizon, recency fill and medians; written with one partition per date."""
     typed = load_typed(spark, base_dir)
 
     def one(ref):
@@ -93,13 +94,7 @@ def monthly_feature_snapshots(spark: SparkSession, base_dir: str, refs=SNAPSHOT_
     out = snaps[0]
     for snap in snaps[1:]:
         out = out.unionByName(snap)
-    return out
-
-
-def write_monthly_snapshots(spark: SparkSession, base_dir: str, out_dir: str, refs=SNAPSHOT_REFS) -> None:
-    from riverbank.sources.sinks import write_table
-
-    write_table(monthly_feature_snapshots(spark, base_dir, refs), out_dir, partition_by=["ref_date"])
+    return stored(out, "monthly_feature_snapshots", ["ref_date"]).select(out.columns)
 
 
 # ---------------------------------------------------------------------------

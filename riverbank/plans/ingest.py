@@ -10,6 +10,7 @@ from riverbank.plans.sqlparts import (
     TYPED_TRANSACTIONS_SELECT, sql_date, sql_ts,
 )
 from riverbank.sources import typed as T
+from riverbank.sources.sinks import stored
 from riverbank.sources.tables import RAW_TABLES, read_raw, read_raw_tables
 
 
@@ -19,36 +20,31 @@ def load_typed(spark: SparkSession, base_dir: str) -> dict[str, DataFrame]:
 
 
 def typed_holders(spark: SparkSession, base_dir: str) -> DataFrame:
-    return T.typed_holders(read_raw(spark, base_dir, "account_holders"))
+    """Write the typed clients and return them."""
+    return stored(T.typed_holders(read_raw(spark, base_dir, "account_holders")), "typed_holders")
 
 
 def typed_products(spark: SparkSession, base_dir: str) -> DataFrame:
-    return T.typed_products(read_raw(spark, base_dir, "bank_products"))
+    """Write the typed products, and beside them how many closing dates held the still-open placeholder."""
+    raw = read_raw(spark, base_dir, "bank_products")
+    stored(T.placeholder_hits(raw), "typed_products_placeholders")
+    return stored(T.typed_products(raw), "typed_products")
 
 
 def typed_transactions(spark: SparkSession, base_dir: str) -> DataFrame:
-    return T.typed_transactions(read_raw(spark, base_dir, "bank_transactions"))
+    """Write the typed ledger partitioned by month (unreadable times share one partition) and return it."""
+    typed = T.typed_transactions(read_raw(spark, base_dir, "bank_transactions"))
+    return stored(typed.withColumn("month", F.trunc("txn_time", "month")), "typed_transactions", ["month"]).drop("month")
 
 
 def typed_balances(spark: SparkSession, base_dir: str) -> DataFrame:
-    return T.typed_balances(read_raw(spark, base_dir, "bank_balances"))
+    """Write the typed balances and return them."""
+    return stored(T.typed_balances(read_raw(spark, base_dir, "bank_balances")), "typed_balances")
 
 
 def typed_contacts(spark: SparkSession, base_dir: str) -> DataFrame:
-    return T.typed_contacts(read_raw(spark, base_dir, "bank_contacts"))
-
-
-def write_typed(spark: SparkSession, base_dir: str, out_dir: str) -> None:
-    """Write the five typed tables; transactions partitioned by month."""
-    from riverbank.sources.sinks import write_table
-
-    typed = load_typed(spark, base_dir)
-    for name, df in typed.items():
-        if name == "bank_transactions":
-            df = df.withColumn("month", F.trunc("txn_time", "month"))
-            write_table(df, f"{out_dir}/{name}", partition_by=["month"])
-        else:
-            write_table(df, f"{out_dir}/{name}")
+    """Write the typed contacts and return them."""
+    return stored(T.typed_contacts(read_raw(spark, base_dir, "bank_contacts")), "typed_contacts")
 
 
 def ingest_audit(spark: SparkSession, base_dir: str) -> DataFrame:

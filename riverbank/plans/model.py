@@ -17,12 +17,14 @@ from riverbank.operators import model as MD
 from riverbank.operators.sampling import oversample_minority, stratified_folds, stratified_split
 from riverbank.plans.features import churn_features_enhanced
 from riverbank.session import checkpoint, in_parallel
+from riverbank.sources.sinks import stored
+from riverbank.sources.tables import RAW_TABLES, files_version
 
 SPEC = ModelSpec()
 
 
 def features(spark: SparkSession, base_dir: str) -> DataFrame:
-    return checkpoint(churn_features_enhanced(spark, base_dir))
+    return churn_features_enhanced(spark, base_dir)
 
 
 def stratified_split_query(spark: SparkSession, base_dir: str, spec: ModelSpec = SPEC) -> DataFrame:
@@ -57,22 +59,18 @@ _RUNS: dict = {}
 
 
 def trained_run(spark: SparkSession, base_dir: str, spec: ModelSpec = SPEC) -> MD.TrainingRun:
-    """Train once per session, data folder and settings; later queries reuse
-    the saved bundle."""
-    key = (id(spark), base_dir, repr(spec))
+    """Train once per session, settings and state of the raw tables; later
+    queries reuse the saved bundle until a table's files change."""
+    key = (id(spark), base_dir, repr(spec), files_version(spark, base_dir, RAW_TABLES))
     if key not in _RUNS:
         _RUNS[key] = MD.train_churn_model(features(spark, base_dir), spec)
     return _RUNS[key]
 
 
 def churn_model_train(spark: SparkSession, base_dir: str) -> DataFrame:
-    run = trained_run(spark, base_dir)
-    return run.scores.select("client_id", "churn_risk_score", "predicted_churn")
-
-
-def write_scores(run: MD.TrainingRun, path: str) -> None:
-    """The score table, sorted by descending risk."""
-    run.scores.orderBy(F.col("churn_risk_score").desc(), "client_id").write.mode("overwrite").parquet(path)
+    """Train, save the model bundle, and write every client's score, highest risk first."""
+    scores = trained_run(spark, base_dir).scores.select("client_id", "churn_risk_score", "predicted_churn")
+    return stored(scores.orderBy(F.col("churn_risk_score").desc(), "client_id"), "churn_scores")
 
 
 def churn_model_rescore(spark: SparkSession, base_dir: str, bundle_path: str | None = None) -> DataFrame:
@@ -96,12 +94,16 @@ def _fold_models(spark, base_dir, spec: ModelSpec):
 
 
 def out_of_fold_scores(spark: SparkSession, base_dir: str, spec: ModelSpec = SPEC) -> DataFrame:
+    """Score each client with the model that never saw it; the scores are written, with their
+    pooled ROC AUC and average precision beside them."""
     x, models = _fold_models(spark, base_dir, spec)
     parts = [MD.probability(m, x.where(F.col("fold") == k), "oof_score").select("client_id", "fold", "churned", "oof_score")
              for k, m in models]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
+    out = stored(out, "out_of_fold_scores")
+    stored(oof_metrics(out), "out_of_fold_metrics")
     return out
 
 

@@ -43,18 +43,28 @@ def read_table(spark: SparkSession, base_dir: str, name: str, columns=None) -> D
     return df
 
 
+def files_version(spark: SparkSession, base_dir: str, names) -> int:
+    """A number that changes when a file of the named tables is added, removed or rewritten."""
+    stamp = F.xxhash64("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
+    files = [read_table(spark, base_dir, n).select(stamp.alias("stamp")).distinct() for n in names]
+    every = files[0]
+    for f in files[1:]:
+        every = every.union(f)
+    return every.agg(F.coalesce(F.bit_xor("stamp"), F.lit(0))).first()[0]
+
+
 def read_raw(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """A raw export (Parquet of text columns), bound by header name."""
     return read_table(spark, base_dir, name, RAW_COLUMNS[name])
 
 
-def read_raw_csv(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """A raw CSV export with a header: every column read as text, columns
-    bound by name, headerless extras ignored."""
-    df = (spark.read.option("header", True).option("escape", '"').option("inferSchema", False)
-          .csv(path))
+def read_raw_csv(spark: SparkSession, path: str, name: str, null_tokens=()) -> DataFrame:
+    """A raw CSV export with a header: every column read as text and bound by name, extras
+    ignored. Empty cells and cells that are exactly one of ``null_tokens`` are null."""
+    df = spark.read.option("header", True).option("escape", '"').option("inferSchema", False).csv(path)
     df = require_columns(df, RAW_COLUMNS[name], name)
-    return df.select(*[F.col(c).cast("string") for c in RAW_COLUMNS[name]])
+    cells = {c: F.col(c).cast("string") for c in RAW_COLUMNS[name]}
+    return df.select(*[F.when(~x.isin(*null_tokens), x).alias(c) if null_tokens else x for c, x in cells.items()])
 
 
 def read_raw_tables(spark: SparkSession, base_dir: str) -> dict[str, DataFrame]:
