@@ -12,15 +12,17 @@ from pyspark.sql.types import StructType
 from riverbank.llm.segments import text_slices
 
 
-def map_texts(docs: DataFrame, text_col: str, added: str, compute: Callable[[pa.Array], list[pa.Array]],
-              keep_text: bool = False) -> DataFrame:
+def map_texts(docs: DataFrame, text_col: str, added: str, compute: Callable[..., list[pa.Array]],
+              keep_text: bool = False, beside: str | None = None) -> DataFrame:
     """``docs`` plus the columns that ``added`` (a schema string) names.
 
     ``compute`` gets a piece of the text column and returns one array per added
-    column. The text itself is dropped unless ``keep_text``. Columns are handled by
+    column; it also gets the column ``beside`` if that is named. The text itself is
+    dropped unless ``keep_text``. Columns are handled by
     position, so repeated names in ``docs`` do no harm."""
     names = [f"c{i}" for i in range(len(docs.columns))]
     text = names[docs.columns.index(text_col)]
+    given = [text] if beside is None else [text, names[docs.columns.index(beside)]]
     new = StructType.fromDDL(added)
     source = docs.toDF(*names).withColumn(text, F.col(text).cast("string"))
     keep = [n for n in names if keep_text or n != text]
@@ -28,7 +30,7 @@ def map_texts(docs: DataFrame, text_col: str, added: str, compute: Callable[[pa.
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in text_slices(batches, text):
-            yield pa.RecordBatch.from_arrays([*[piece.column(n) for n in keep], *compute(piece.column(text))], [*keep, *fields])
+            yield pa.RecordBatch.from_arrays([*[piece.column(n) for n in keep], *compute(*map(piece.column, given))], [*keep, *fields])
 
     schema = StructType([source.schema[n] for n in keep])
     for field, kind in zip(fields, new):

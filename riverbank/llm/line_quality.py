@@ -5,14 +5,15 @@ documents of a host. Each document's lines are hashed after normalising, counted
 per host, and frequent ones are taken out. A document of which too little
 remains is rejected, as is one that fails the word rules.
 
-Copies of a document also share its lines, but they share what stands around
-them too. Documents in which a line has the same neighbour therefore count
-once, and a line is boilerplate only if most documents that hold it differ
-around it. So a page copied a thousand times does not condemn itself.
+Copies of a document also share its lines. So a line is counted by groups of near
+copies, not by documents, and a page copied a thousand times does not condemn itself.
+Near copies are found by min-hashes of the whole document. Only documents with a line
+that is frequent before grouping are compared.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -22,13 +23,15 @@ from pyspark.sql import functions as F
 
 from riverbank.llm import segments as sg
 from riverbank.llm.frames import map_texts
+from riverbank.llm.links import connected_components
 from riverbank.session import checkpoint
 
 
 @dataclass(frozen=True)
 class QualityRules:
     """``least_words`` and ``repeat_percent`` are the word rules. A line is
-    boilerplate from ``line_documents`` distinct documents of a host on, if they are at
+    boilerplate from ``line_documents`` distinct documents of a host on, where near copies
+    count once, if they are at
     least half of all that hold it. ``removed_percent``: a document is rejected when
     boilerplate makes up more than this share of its words."""
 
@@ -42,11 +45,30 @@ _NORMAL = sg.LOWER.copy()
 _NORMAL[48:58] = 48
 _SYMBOL = np.zeros(256, bool)
 _SYMBOL[list(b"#*$%&|<>")] = True
-_STATISTICS = ("n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
-               "lines array<struct<line: long, near: long, words: int>>")
+_COUNTS = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, boilerplate_words long"
+_LINES = "copy long, bands array<long>, sketch binary, lines array<long>"
 
+# Documents meet if one band of BAND min-hashes is equal, and are near copies if ALIKE of all BANDS * BAND are.
+BANDS, BAND, ALIKE = 12, 5, 48
+_ORDERS = sg.mix(np.arange(1, BANDS * BAND + 1, dtype=np.uint64)) | np.uint64(1)
 
-def _statistics(texts: pa.Array) -> list[pa.Array]:
+
+def _full_lines(data: np.ndarray, offsets: np.ndarray, words: sg.Segments, hosts: pa.Array) -> tuple[np.ndarray, ...]:
+    """Row, start, end, number of words and key of each line that has words. Lines have equal
+    keys if they are of one host and equal after normalising."""
+    begins = np.zeros(len(data), bool)
+    begins[1:] = data[:-1] == 10
+    lines = sg.split_at(data, offsets, begins)
+    from_word, to_word = np.searchsorted(words.starts, lines.starts), np.searchsorted(words.starts, lines.ends)
+    full = np.flatnonzero(to_word > from_word)
+    from_word, to_word, rows = from_word[full], to_word[full], lines.rows[full]
+    normal = sg.hash_ranges(_NORMAL[data], words.starts[from_word], words.ends[to_word - 1])
+    keys = sg.mix(normal + sg.mix(hosts.to_numpy().view(np.uint64))[rows]).view(np.int64)
+    return rows, lines.starts[full], lines.ends[full], to_word - from_word, keys
+
+
+def _judge_texts(texts: pa.Array, hosts: pa.Array, boilerplate: np.ndarray) -> list[pa.Array]:
+    """The counts of each text. The keys of boilerplate lines are given in order."""
     data, offsets = sg.text_bytes(texts)
     n = len(offsets) - 1
     words = sg.words(data, offsets)
@@ -58,38 +80,95 @@ def _statistics(texts: pa.Array) -> list[pa.Array]:
     for k in range(3):
         repeats[twice + k] = True
 
-    begins = np.zeros(len(data), bool)
-    begins[1:] = data[:-1] == 10
-    lines = sg.split_at(data, offsets, begins)
-    from_word, to_word = np.searchsorted(words.starts, lines.starts), np.searchsorted(words.starts, lines.ends)
-    full = np.flatnonzero(to_word > from_word)
-    from_word, to_word, rows = from_word[full], to_word[full], lines.rows[full]
-    ends = lines.ends[full]
-    raw = sg.hash_ranges(data, lines.starts[full], ends - (data[ends - 1] == 10)) ^ row_key[rows]
+    rows, starts, ends, sizes, keys = _full_lines(data, offsets, words, hosts)
+    raw = sg.hash_ranges(data, starts, ends - (data[ends - 1] == 10)) ^ row_key[rows]
     order = np.argsort(raw, kind="stable")
     again = np.zeros(len(raw), bool)
     again[order[1:]] = raw[order[1:]] == raw[order[:-1]]
-
-    normal = sg.hash_ranges(_NORMAL[data], words.starts[from_word], words.ends[to_word - 1])
-    near = np.zeros(len(normal), np.uint64)  # the line before, or after the first line; 0 for a lone line
-    same = rows[1:] == rows[:-1]
-    near[:-1][same] = normal[1:][same]
-    near[1:][same] = normal[:-1][same]
-    first_of = np.ones(len(normal), bool)  # each different line of a text counts once, with all its words
-    line_key = normal ^ row_key[rows]
-    _, keep, group = np.unique(line_key, return_index=True, return_inverse=True)
-    first_of[:] = False
-    first_of[keep] = True
-    total = np.bincount(group, to_word - from_word, len(keep)).astype(np.int32)
-    count = np.zeros(len(normal), np.int32)
-    count[keep] = total
-    kept = np.flatnonzero(first_of)
-    cuts = np.searchsorted(rows[kept], np.arange(n + 1)).astype(np.int32)
-    listed = pa.ListArray.from_arrays(pa.array(cuts), pa.StructArray.from_arrays(
-        [pa.array(normal[kept].view(np.int64)), pa.array(near[kept].view(np.int64)), pa.array(count[kept])], ["line", "near", "words"]))
+    gone = np.zeros(len(keys), bool)
+    if len(boilerplate):
+        gone = boilerplate[np.minimum(np.searchsorted(boilerplate, keys), len(boilerplate) - 1)] == keys
     inside = ~sg.SPACE[data] & ((data & 0xC0) != 0x80)
     return [pa.array(np.diff(at)), pa.array(sg.sum_by_row(inside, offsets)), pa.array(sg.sum_by_row(_SYMBOL[data], offsets)),
-            pa.array(np.bincount(rows[again], minlength=n)), pa.array(sg.sum_by_row(repeats, at)), listed]
+            pa.array(np.bincount(rows[again], minlength=n)), pa.array(sg.sum_by_row(repeats, at)),
+            pa.array(np.bincount(rows[gone], sizes[gone], n).astype(np.int64))]
+
+
+def _min_hashes(hashes: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """Per text, the least hash of its runs of five words under each order. Runs at the end are shorter."""
+    sizes = np.diff(at)
+    left = np.repeat(at[1:], sizes) - np.arange(len(hashes))
+    padded, runs = np.append(hashes, np.zeros(4, np.uint64)), np.zeros(len(hashes), np.uint64)
+    for k in range(5):
+        runs = runs * np.uint64(0x9E3779B97F4A7C15) + np.where(left > k, padded[k:k + len(hashes)], np.uint64(0))
+    runs, out, full = sg.mix(runs), np.zeros((len(sizes), len(_ORDERS)), np.uint64), np.flatnonzero(sizes)
+    if len(full):
+        for k, order in enumerate(_ORDERS):
+            out[full, k] = np.minimum.reduceat(runs * order, at[full])
+    return sg.mix(out)
+
+
+def _line_lists(texts: pa.Array, hosts: pa.Array) -> list[pa.Array]:
+    data, offsets = sg.text_bytes(texts)
+    n = len(offsets) - 1
+    words = sg.words(data, offsets)
+    rows, _, _, _, keys = _full_lines(data, offsets, words, hosts)
+    listed = pa.ListArray.from_arrays(pa.array(np.searchsorted(rows, np.arange(n + 1)).astype(np.int32)), pa.array(keys))
+    least = _min_hashes(sg.hash_ranges(_NORMAL[data], words.starts, words.ends), words.row_offsets)
+    bands = np.zeros((n, BANDS), np.uint64)
+    for k in range(BAND):
+        bands = sg.mix(bands + least[:, k::BAND])
+    bands = sg.mix(bands + np.arange(BANDS, dtype=np.uint64))
+    whole = np.zeros(n, np.uint64)
+    for k in range(BANDS):
+        whole = sg.mix(whole + bands[:, k])
+    return [pa.array(whole.view(np.int64)),
+            pa.ListArray.from_arrays(pa.array(np.arange(n + 1, dtype=np.int32) * BANDS), pa.array(bands.ravel().view(np.int64))),
+            pa.array([row.tobytes() for row in least.astype(np.uint8)], pa.binary()), listed]
+
+
+def _near_copies(sketches: DataFrame) -> DataFrame:
+    """(item, component) of each ``copy`` that is like another one. Those that share a band are
+    compared with one of them, so a large group does not become a list of its pairs."""
+    held = sketches.select("copy", "sketch", F.explode("bands").alias("band"))
+    heads = (held.groupBy("band").agg(F.min(F.struct("copy", "sketch")).alias("head"), F.count("*").alias("n"))
+             .where("n > 1").select("band", F.col("head.copy").alias("b"), F.col("head.sketch").alias("other")))
+    met = held.join(heads, "band").where("copy <> b").select(F.col("copy").alias("a"), "b", "sketch", "other")
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            one, other = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint8).reshape(-1, len(_ORDERS)) for c in ("sketch", "other"))
+            yield batch.select(["a", "b"]).filter(pa.array((one == other).sum(axis=1) >= ALIKE))
+
+    return connected_components(met.mapInArrow(compare, "a long, b long"))
+
+
+def _boilerplate(texts: DataFrame, rules: QualityRules) -> np.ndarray:
+    """The keys of all boilerplate lines, in order: eight bytes for a line of at least
+    ``line_documents`` documents. ``texts`` has text and _host."""
+    found = checkpoint(map_texts(texts, "text", _LINES, _line_lists, beside="_host").drop("_host"))
+    held = found.select("copy", F.explode("lines").alias("line")).distinct()
+    often = held.groupBy("line").count().where(F.col("count") >= rules.line_documents).select("line")
+    held = checkpoint(held.join(often, "line", "left_semi"))
+    sketches = found.drop("lines").join(held.select("copy").distinct(), "copy", "left_semi").dropDuplicates(["copy"])
+    groups = _near_copies(checkpoint(sketches)).withColumnRenamed("item", "copy")
+    frequent = (held.join(groups, "copy", "left").select("line", F.coalesce("component", "copy").alias("document"))
+                .groupBy("line").agg(F.countDistinct("document").alias("count"), F.count("*").alias("n"))
+                .where((F.col("count") >= rules.line_documents) & (2 * F.col("count") >= F.col("n"))))
+    return np.sort(frequent.select("line").toArrow().column("line").to_numpy())
+
+
+def _judged(docs: DataFrame, text_col: str, host_col: str, rules: QualityRules) -> DataFrame:
+    """``docs`` plus the verdict."""
+    marked = docs.withColumn("_host", F.xxhash64(F.coalesce(F.col(host_col).cast("string"), F.lit(""))))
+    boilerplate = _boilerplate(marked.select(F.col(text_col).alias("text"), "_host"), rules)
+    failed = (F.col("n_words") < rules.least_words) | (100 * F.col("n_repeat_words") > rules.repeat_percent * F.col("n_words"))
+    depleted = 100 * F.col("boilerplate_words") > rules.removed_percent * F.col("n_words")
+    judged = map_texts(marked, text_col, _COUNTS, lambda texts, hosts: _judge_texts(texts, hosts, boilerplate), True, "_host")
+    return judged.withColumn("base_failed", failed).withColumn("kept", ~F.col("base_failed") & ~depleted)
+
+
+_VERDICT = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "boilerplate_words", "base_failed", "kept")
 
 
 def document_quality(docs: DataFrame, text_col: str = "text", host_col: str = "source",
@@ -100,29 +179,13 @@ def document_quality(docs: DataFrame, text_col: str = "text", host_col: str = "s
     Words are runs without ASCII white space. Null, empty and blank texts have no words
     and fail. Rows without a host are counted together. Repeated rows each get
     the same verdict."""
-    others = [c for c in docs.columns if c != text_col]
-    marked = docs.select("*", F.monotonically_increasing_id().alias("_row"), F.coalesce(F.col(host_col).cast("string"), F.lit("")).alias("_host"))
-    found = checkpoint(map_texts(marked, text_col, _STATISTICS, _statistics))  # row numbers are fixed once written
-    held = found.select("_row", "_host", F.inline("lines"))
-    frequent = (held.groupBy("_host", "line", "near").agg(F.count("*").alias("n"))
-                .groupBy("_host", "line").agg(F.count("*").alias("distinct_documents"), F.sum("n").alias("n"))
-                .where((F.col("distinct_documents") >= rules.line_documents) & (2 * F.col("distinct_documents") >= F.col("n"))))
-    removed = held.join(frequent, ["_host", "line"], "left_semi").groupBy("_row").agg(F.sum("words").alias("boilerplate_words"))
-    failed = (F.col("n_words") < rules.least_words) | (100 * F.col("n_repeat_words") > rules.repeat_percent * F.col("n_words"))
-    judged = found.drop("lines").join(removed, "_row", "left").withColumns({
-        "boilerplate_words": F.coalesce("boilerplate_words", F.lit(0)), "base_failed": failed})
-    depleted = 100 * F.col("boilerplate_words") > rules.removed_percent * F.col("n_words")
-    return judged.withColumn("kept", ~F.col("base_failed") & ~depleted).select(
-        *others, "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "boilerplate_words", "base_failed", "kept")
+    return _judged(docs, text_col, host_col, rules).select(*[c for c in docs.columns if c != text_col], *_VERDICT)
 
 
 def drop_poor_documents(docs: DataFrame, text_col: str = "text", host_col: str = "source",
                         rules: QualityRules = QualityRules()) -> DataFrame:
     """The rows of ``docs`` that ``document_quality`` keeps, with their columns."""
-    key = F.xxhash64(F.coalesce(F.col(text_col), F.lit("")), F.coalesce(F.col(host_col).cast("string"), F.lit("")))
-    rejected = document_quality(docs.select(key.alias("_key"), text_col, host_col), text_col, host_col, rules).where("not kept")
-    names = docs.columns
-    return docs.withColumn("_key", key).join(rejected.select("_key").distinct(), "_key", "left_anti").select(*names)
+    return _judged(docs, text_col, host_col, rules).where("kept").select(*docs.columns)
 
 
 def documents_by_quality(spark, base_dir: str) -> DataFrame:

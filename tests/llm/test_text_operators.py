@@ -77,6 +77,13 @@ def test_repeated_lines_condemn_boilerplate_but_not_copies(spark):
     assert all(found[100 + i]["kept"] for i in range(40))
 
 
+def test_boilerplate_of_several_lines_is_found(spark):
+    menu = "\n".join(_words(700 + k, 20) for k in range(4))
+    rows = [(i, menu + "\n" + _words(i, 30)) for i in range(30)]
+    found = line_quality.document_quality(_docs(spark, rows)).collect()
+    assert all(r["boilerplate_words"] == 80 and not r["kept"] for r in found)
+
+
 def test_word_rules_match_their_definition(spark):
     rows = [(i, "\n".join(random.Random(i * 9 + k % 3).choice(["ab cd", "x# | <y>", "é é é é", "", " "]) for k in range(12))) for i in range(40)]
     for r in line_quality.document_quality(_docs(spark, rows)).collect():
