@@ -31,8 +31,7 @@ from riverbank.session import checkpoint
 class QualityRules:
     """``least_words`` and ``repeat_percent`` are the word rules. A line is
     boilerplate from ``line_documents`` distinct documents of a host on, where near copies
-    count once, if they are at
-    least half of all that hold it. ``removed_percent``: a document is rejected when
+    count once. ``removed_percent``: a document is rejected when
     boilerplate makes up more than this share of its words."""
 
     least_words: int = 50
@@ -152,9 +151,8 @@ def _boilerplate(texts: DataFrame, rules: QualityRules) -> np.ndarray:
     held = checkpoint(held.join(often, "line", "left_semi"))
     sketches = found.drop("lines").join(held.select("copy").distinct(), "copy", "left_semi").dropDuplicates(["copy"])
     groups = _near_copies(checkpoint(sketches)).withColumnRenamed("item", "copy")
-    frequent = (held.join(groups, "copy", "left").select("line", F.coalesce("component", "copy").alias("document"))
-                .groupBy("line").agg(F.countDistinct("document").alias("count"), F.count("*").alias("n"))
-                .where((F.col("count") >= rules.line_documents) & (2 * F.col("count") >= F.col("n"))))
+    frequent = (held.join(groups, "copy", "left").select("line", F.coalesce("component", "copy").alias("document")).distinct()
+                .groupBy("line").count().where(F.col("count") >= rules.line_documents))
     return np.sort(frequent.select("line").toArrow().column("line").to_numpy())
 
 

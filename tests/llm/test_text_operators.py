@@ -84,6 +84,16 @@ def test_boilerplate_of_several_lines_is_found(spark):
     assert all(r["boilerplate_words"] == 80 and not r["kept"] for r in found)
 
 
+def test_a_large_group_of_copies_does_not_hide_boilerplate(spark):
+    notice = _words(77, 60)
+    rows = [(i, _words(i, 20) + "\n" + notice + "\n" + _words(i + 5000, 10)) for i in range(30)]
+    page = _words(901, 100) + "\n" + notice + "\n" + _words(902, 100)
+    rows += [(100 + i, page + f"\nvisitor {_words(i, 1)}") for i in range(300)]
+    found = {r["doc_id"]: r for r in line_quality.document_quality(_docs(spark, rows)).collect()}
+    assert not any(found[i]["kept"] for i in range(30))
+    assert all(found[100 + i]["kept"] and found[100 + i]["boilerplate_words"] == 60 for i in range(300))
+
+
 def test_word_rules_match_their_definition(spark):
     rows = [(i, "\n".join(random.Random(i * 9 + k % 3).choice(["ab cd", "x# | <y>", "é é é é", "", " "]) for k in range(12))) for i in range(40)]
     for r in line_quality.document_quality(_docs(spark, rows)).collect():
