@@ -18,6 +18,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -67,7 +68,7 @@ def _full_lines(data: np.ndarray, offsets: np.ndarray, words: sg.Segments, hosts
 
 
 def _judge_texts(texts: pa.Array, hosts: pa.Array, boilerplate: np.ndarray) -> list[pa.Array]:
-    """The counts of each text. The keys of boilerplate lines are given in order."""
+    """The counts of each text and the text without its boilerplate lines, whose keys are given in order."""
     data, offsets = sg.text_bytes(texts)
     n = len(offsets) - 1
     words = sg.words(data, offsets)
@@ -87,10 +88,17 @@ def _judge_texts(texts: pa.Array, hosts: pa.Array, boilerplate: np.ndarray) -> l
     gone = np.zeros(len(keys), bool)
     if len(boilerplate):
         gone = boilerplate[np.minimum(np.searchsorted(boilerplate, keys), len(boilerplate) - 1)] == keys
+    edges = np.zeros(len(data) + 1, np.int8)
+    edges[starts[gone]] += 1
+    edges[ends[gone]] -= 1
+    stays = np.cumsum(edges[:-1], dtype=np.int8) == 0
+    left = np.append(0, np.cumsum(sg.sum_by_row(stays, offsets)))
+    cleaned = pa.Array.from_buffers(pa.large_string(), n, [None, pa.py_buffer(left.astype(np.int64)), pa.py_buffer(data[stays])])
     inside = ~sg.SPACE[data] & ((data & 0xC0) != 0x80)
     return [pa.array(np.diff(at)), pa.array(sg.sum_by_row(inside, offsets)), pa.array(sg.sum_by_row(_SYMBOL[data], offsets)),
             pa.array(np.bincount(rows[again], minlength=n)), pa.array(sg.sum_by_row(repeats, at)),
-            pa.array(np.bincount(rows[gone], sizes[gone], n).astype(np.int64))]
+            pa.array(np.bincount(rows[gone], sizes[gone], n).astype(np.int64)),
+            pc.if_else(texts.is_valid(), cleaned.cast(pa.string()), pa.scalar(None, pa.string()))]
 
 
 def _min_hashes(hashes: np.ndarray, at: np.ndarray) -> np.ndarray:
@@ -157,12 +165,12 @@ def _boilerplate(texts: DataFrame, rules: QualityRules) -> np.ndarray:
 
 
 def _judged(docs: DataFrame, text_col: str, host_col: str, rules: QualityRules) -> DataFrame:
-    """``docs`` plus the verdict."""
+    """``docs`` without its text, plus the verdict and ``_cleaned``, the text without boilerplate lines."""
     marked = docs.withColumn("_host", F.xxhash64(F.coalesce(F.col(host_col).cast("string"), F.lit(""))))
     boilerplate = _boilerplate(marked.select(F.col(text_col).alias("text"), "_host"), rules)
     failed = (F.col("n_words") < rules.least_words) | (100 * F.col("n_repeat_words") > rules.repeat_percent * F.col("n_words"))
     depleted = 100 * F.col("boilerplate_words") > rules.removed_percent * F.col("n_words")
-    judged = map_texts(marked, text_col, _COUNTS, lambda texts, hosts: _judge_texts(texts, hosts, boilerplate), True, "_host")
+    judged = map_texts(marked, text_col, _COUNTS + ", _cleaned string", lambda texts, hosts: _judge_texts(texts, hosts, boilerplate), beside="_host")
     return judged.withColumn("base_failed", failed).withColumn("kept", ~F.col("base_failed") & ~depleted)
 
 
@@ -180,13 +188,21 @@ def document_quality(docs: DataFrame, text_col: str = "text", host_col: str = "s
     return _judged(docs, text_col, host_col, rules).select(*[c for c in docs.columns if c != text_col], *_VERDICT)
 
 
+def clean_documents(docs: DataFrame, text_col: str = "text", host_col: str = "source",
+                    rules: QualityRules = QualityRules()) -> DataFrame:
+    """``docs`` with boilerplate lines taken out of its texts, plus the columns of
+    ``document_quality``, which describe the texts as they were."""
+    judged = _judged(docs, text_col, host_col, rules).withColumnRenamed("_cleaned", text_col)
+    return judged.select(*docs.columns, *_VERDICT)
+
+
 def drop_poor_documents(docs: DataFrame, text_col: str = "text", host_col: str = "source",
                         rules: QualityRules = QualityRules()) -> DataFrame:
-    """The rows of ``docs`` that ``document_quality`` keeps, with their columns."""
-    return _judged(docs, text_col, host_col, rules).where("kept").select(*docs.columns)
+    """The rows of ``docs`` that ``document_quality`` keeps, without their boilerplate lines."""
+    return clean_documents(docs, text_col, host_col, rules).where("kept").select(*docs.columns)
 
 
 def documents_by_quality(spark, base_dir: str) -> DataFrame:
-    """The word and line rules over every document."""
+    """The word and line rules over every document, and its text without boilerplate lines."""
     docs = spark.read.parquet(f"{base_dir}/documents.parquet").select("doc_id", "text", "source")
-    return document_quality(docs).drop("source")
+    return clean_documents(docs).drop("source")

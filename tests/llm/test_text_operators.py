@@ -77,6 +77,13 @@ def test_repeated_lines_condemn_boilerplate_but_not_copies(spark):
     assert all(found[100 + i]["kept"] for i in range(40))
 
 
+def test_boilerplate_lines_leave_the_kept_texts(spark):
+    own = {i: (_words(i, 40), _words(i + 5000, 40)) for i in range(30)}
+    rows = [(i, f"{a}\nAll rights reserved {2000 + i}\n\n{b}\n") for i, (a, b) in own.items()]
+    kept = {r["doc_id"]: r["text"] for r in line_quality.drop_poor_documents(_docs(spark, rows)).collect()}
+    assert kept == {i: f"{a}\n\n{b}\n" for i, (a, b) in own.items()}
+
+
 def test_boilerplate_of_several_lines_is_found(spark):
     menu = "\n".join(_words(700 + k, 20) for k in range(4))
     rows = [(i, menu + "\n" + _words(i, 30)) for i in range(30)]
