@@ -31,7 +31,7 @@ _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _IBAN = re.compile(r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]){11,30}(?![A-Za-z0-9])")
 _NATIONAL_ID = re.compile(r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])")
 _LOCAL_PHONE = re.compile(r"(?<![0-9+.-])(?:\([0-9]{2,4}\)|0[0-9]{1,4})[\x20/-]?[0-9]{2,4}(?:[\x20-][0-9]{2,4}){1,3}(?![0-9.-])")
-_SECRET = re.compile(r"(?<![A-Za-z0-9_])[A-Za-z0-9_-]{16,200}(?![A-Za-z0-9_-])")
+_SECRET = re.compile(r"(?<![A-Za-z0-9_])[A-Za-z0-9_-]{16,}(?![A-Za-z0-9_-])")
 _CANDIDATE = r"[0-9@]"
 
 # Words that make a reading of the span next to them likelier.

@@ -121,6 +121,7 @@ def test_personal_data_spans():
     assert not personal_data.personal_spans("IBAN DE88 3704 0044 0532 0130 00.")
     assert personal_data.personal_spans("ssn 123-45-6789") and not personal_data.personal_spans("order 123-45-6789")
     assert personal_data.mask("to a@b.c now") == "to <email> now"
+    assert personal_data.mask("token: " + "a1B2" * 64) == "token: <secret>"  # made up for the test
     assert personal_data.certain_spans("@a.b@c.d") == [(1, 8, "email")]
     assert personal_data.certain_spans("1" * 200_000 + "a" * 200_000) == []
 
