@@ -85,15 +85,15 @@ def codewords(n: int, most_bits: int) -> np.ndarray:
 
 def train_language_model(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang",
                          settings: LanguageSettings = LanguageSettings()) -> LanguageModel:
-    """Learn from a bounded sample of each language's rows. Rows without text or language don't count."""
+    """Learn from a bounded sample of each language's different texts. Rows without text or language don't count."""
     usable = labelled.where(F.col(text_col).isNotNull() & F.col(lang_col).isNotNull()).select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text"))
-    counts = {r["lang"]: r["count"] for r in usable.groupBy("lang").count().collect()}
+    counts = {r["lang"]: r["count"] for r in usable.select("lang", F.xxhash64("text")).distinct().groupBy("lang").count().collect()}
     languages = sorted(counts)
     if not languages:
         return LanguageModel([], np.zeros((0, 1)), np.zeros((settings.buckets + 1, 1)), np.ones(1), settings)
     shares = F.create_map(*[x for lang in languages for x in (F.lit(lang), F.lit(min(1.0, settings.sample / counts[lang])))])
     draw = F.pmod(F.xxhash64("text", F.lit(7)), F.lit(1 << 20)) / float(1 << 20)
-    sample = usable.where(draw < shares[F.col("lang")])
+    sample = usable.where(draw < shares[F.col("lang")]).distinct()
 
     def features(texts: pa.Array) -> list[pa.Array]:
         return [pa.array([x.tobytes() for x in ngram_features(texts, settings.buckets).astype(np.float16)], pa.binary())]

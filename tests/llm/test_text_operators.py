@@ -247,6 +247,13 @@ def test_classifiers_hold_out_accuracy(spark):
     assert (found.quality == found.predicted).mean() > 0.95 and found.score.between(0, 1).all()
 
 
+def test_copies_of_a_text_teach_a_language_once(spark):
+    letters = {"aa": "abcdefg", "bb": "efghijkl"}
+    rows = [(_words(i, 30, letters[lang]), lang) for i, lang in enumerate(list(letters) * 20)]
+    once, often = (language_id.train_language_model(spark.createDataFrame(r, "text string, lang string")) for r in (rows, rows + rows[:1] * 500))
+    assert np.allclose(once.weights, often.weights, atol=0.01)
+
+
 def test_language_model_beats_word_counts_and_carries_state(spark):
     topics = [_words(k, 60, "abc" if k else "xyz").split() for k in range(2)]
     rows = [(i, " ".join(random.Random(i).choices(topics[i % 2], k=80))) for i in range(200)]
