@@ -132,6 +132,15 @@ def assign_treatments(dec: DataFrame, actions: list[str], seed: int = 42, risk:
                     prop.alias("propensity"))
 
 
+def treatment_probability(action: str, actions: list[str], risk: str = "churn_risk_score"):
+    """The probability that ``assign_treatments`` draws the action in column ``action``; null outside ``actions``."""
+    r, out = F.col(risk), F.lit(None).cast("double")
+    for bound, probs in reversed(TREATMENT_BANDS):
+        band = F.coalesce(*[F.when(F.col(action) == a, F.lit(p)) for a, p in zip(actions, probs)])
+        out = band if bound is None else F.when(r < bound, band).otherwise(out)
+    return out
+
+
 def realized_reward(dec: DataFrame, catalog: DataFrame, lam: float = 1.0) -> DataFrame:
     """``(1 - churned)*value - lam*cost`` of the logged action; NULL for an
     action missing from the catalog."""
