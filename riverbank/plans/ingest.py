@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,7 +13,7 @@ from riverbank.plans.sqlparts import (
 )
 from riverbank.sources import typed as T
 from riverbank.sources.sinks import stored
-from riverbank.sources.tables import RAW_TABLES, read_raw, read_raw_tables
+from riverbank.sources.tables import RAW_TABLES, read_raw, read_raw_csv, read_raw_tables
 
 
 def load_typed(spark: SparkSession, base_dir: str) -> dict[str, DataFrame]:
@@ -47,6 +49,21 @@ def typed_contacts(spark: SparkSession, base_dir: str) -> DataFrame:
     return stored(T.typed_contacts(read_raw(spark, base_dir, "bank_contacts")), "typed_contacts")
 
 
+def load_csv_exports(spark: SparkSession, csv_dir: str) -> DataFrame:
+    """Load the five exports ``<csv_dir>/<table>.csv`` (files or folders of files), write their text
+    columns and the typed tables made from them, and return what was loaded, to compare with what was sent:
+    rows, nulls and characters per table and column."""
+    parts = []
+    for name in RAW_TABLES:
+        raw = stored(read_raw_csv(spark, f"{csv_dir}/{name}.csv", name), name)
+        stored(T.TYPERS[name](raw), f"typed_{name}")
+        sums = raw.agg(F.count(F.lit(1)).alias("n_rows"), *[f(c).alias(f"{k}_{c}") for c in raw.columns for k, f in (
+            ("null", lambda c: F.count_if(F.col(c).isNull())), ("chars", lambda c: F.coalesce(F.sum(F.length(c)), F.lit(0))))])
+        columns = [F.struct(F.lit(c).alias("column_name"), F.col("n_rows"), F.col(f"null_{c}").alias("n_null"), F.col(f"chars_{c}").alias("n_chars")) for c in raw.columns]
+        parts.append(sums.select(F.lit(name).alias("table_name"), F.inline(F.array(*columns))))
+    return reduce(DataFrame.unionByName, parts)
+
+
 def ingest_audit(spark: SparkSession, base_dir: str) -> DataFrame:
     return T.ingest_audit(read_raw_tables(spark, base_dir))
 

@@ -12,6 +12,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riverbank.sources.csv_exports import NULL_TOKENS, read_csv_export
+
 # Columns each raw export must have (all text).
 RAW_COLUMNS = {
     "account_holders": ["client_id", "age", "first_relationship_date", "receives_salary_at_bank",
@@ -58,13 +60,9 @@ def read_raw(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return read_table(spark, base_dir, name, RAW_COLUMNS[name])
 
 
-def read_raw_csv(spark: SparkSession, path: str, name: str, null_tokens=()) -> DataFrame:
-    """A raw CSV export with a header: every column read as text and bound by name, extras
-    ignored. Empty cells and cells that are exactly one of ``null_tokens`` are null."""
-    df = spark.read.option("header", True).option("escape", '"').option("inferSchema", False).csv(path)
-    df = require_columns(df, RAW_COLUMNS[name], name)
-    cells = {c: F.col(c).cast("string") for c in RAW_COLUMNS[name]}
-    return df.select(*[F.when(~x.isin(*null_tokens), x).alias(c) if null_tokens else x for c, x in cells.items()])
+def read_raw_csv(spark: SparkSession, path: str, name: str, null_tokens=NULL_TOKENS) -> DataFrame:
+    """The CSV export of a raw table, bound by header name, with extra columns left out."""
+    return read_csv_export(spark, path, RAW_COLUMNS[name], null_tokens)
 
 
 def read_raw_tables(spark: SparkSession, base_dir: str) -> dict[str, DataFrame]:
