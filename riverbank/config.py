@@ -114,6 +114,9 @@ class ModelSpec:
     neighbours: int = 5
     trials: int = 2
     max_iter: int = 10
+    # The final fit has up to so many trees: as many as suit rows kept aside for that best.
+    most_trees: int = 40
+    stopping_share: float = 0.15
     # Fold fits run side by side as concurrent Spark jobs.
     parallelism: int = 5
     search_grid: tuple[int, int, int] = (5, 93, 2)   # thresholds 0.05 .. 0.93 by 0.02

@@ -14,9 +14,10 @@ from dataclasses import dataclass, field
 import numpy as np
 import pandas as pd
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import GBTClassifier
+from pyspark.ml.classification import GBTClassifier, LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.linalg import Matrices
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -40,6 +41,43 @@ def pipeline(params: dict, features=FEATURES, seed: int = 42, max_iter: int = 10
     return Pipeline(stages=[VectorAssembler(inputCols=list(features), outputCol="features", handleInvalid="keep"), gbt])
 
 
+def trees_of(model: PipelineModel) -> int:
+    return model.stages[-1].getNumTrees
+
+
+def best_length(losses: list[float], patience: int) -> tuple[int, bool]:
+    """How many trees reach the lowest loss before ``patience`` trees in a row bring none lower, and
+    whether that many were seen."""
+    best = 0
+    for i, loss in enumerate(losses):
+        if i - best >= patience and not loss < losses[best]:
+            return best + 1, True
+        if loss < losses[best]:
+            best = i
+    return best + 1, False
+
+
+def fit_with_patience(rows: DataFrame, stopping: DataFrame, params: dict, seed: int, most: int = 1000, patience: int = 50,
+                      features=FEATURES) -> tuple[PipelineModel, int]:
+    """Boosted trees cut at the lowest log loss on ``stopping``, once ``patience`` more trees bring none
+    lower or ``most`` are reached; also how many trees that took.
+
+    MLlib gives up at the first tree without a gain. Trees depend only on those before them, so
+    longer and longer ensembles are fitted until one shows the whole stretch, and the best length is fitted
+    again. That costs at most about three times the trees tried."""
+    rows, length = checkpoint(rows), min(most, patience + 14)
+    while True:
+        model = pipeline(params, features, seed, length, True).fit(rows)
+        losses = model.stages[-1].evaluateEachIteration(model.stages[0].transform(stopping))
+        trees, done = best_length(losses, patience)
+        if done or length == most:
+            break
+        length = min(most, 2 * length)
+    if trees < length:
+        model = pipeline(params, features, seed, trees, True).fit(rows)
+    return model, min(most, trees + patience)
+
+
 def with_weight(df: DataFrame, positive_weight: float) -> DataFrame:
     return df.withColumn("weight", F.when(F.col(LABEL) == 1, F.lit(float(positive_weight))).otherwise(F.lit(1.0)))
 
@@ -92,6 +130,24 @@ def prepare_folds(train: DataFrame, spec: ModelSpec, features=FEATURES) -> FoldD
     return FoldData([p[0] for p in parts], [p[1] for p in parts])
 
 
+def ranking_metrics(scored: DataFrame) -> dict:
+    """ROC AUC and average precision of (label, score)."""
+    return {"roc_auc": MT.roc_auc(scored).first()[0], "average_precision": MT.average_precision(scored).first()[0]}
+
+
+def calibration(held: DataFrame) -> tuple[float, float]:
+    """Slope and intercept of the sigmoid that turns ``score`` into the probability of ``label``.
+
+    The slope is never negative, so calibration keeps the order of scores. As Platt proposed, labels
+    are drawn in by one row of each class, which keeps outputs inside (0, 1) even if a class is missing."""
+    n = held.agg(F.count_if(F.col("label") == 1).alias("yes"), F.count_if(F.col("label") == 0).alias("no")).first()
+    target = F.when(F.col("label") == 1, (n.yes + 1) / (n.yes + 2)).otherwise(1 / (n.no + 2))
+    sides = F.inline(F.array(F.struct(F.lit(1.0).alias("label"), target.alias("weight")), F.struct(F.lit(0.0).alias("label"), (1 - target).alias("weight"))))
+    rows = held.select(array_to_vector(F.array("score")).alias("features"), sides)
+    fit = LogisticRegression(weightCol="weight", maxIter=100, lowerBoundsOnCoefficients=Matrices.dense(1, 1, [0.0])).fit(rows)
+    return float(fit.coefficients[0]), float(fit.intercept)
+
+
 def best_f1(scored: DataFrame, grid) -> float:
     r = MT.best_threshold(MT.threshold_sweep(scored, grid)).first()
     return float(r.f1)
@@ -228,17 +284,17 @@ def train_churn_model(features: DataFrame, spec: ModelSpec = ModelSpec(), path:
     rows, best, pooled = search(folds, spec, spec.trials)
     sweep = MT.threshold_sweep(pooled, MT.threshold_grid(*spec.final_grid))
     thr = MT.best_threshold(sweep).first()
-    over = oversample_minority(train, FEATURES, LABEL, spec.minority_ratio, spec.neighbours, spec.seed)
-    model = pipeline(_gbt_params(best), FEATURES, spec.seed, spec.max_iter, True).fit(
-        with_weight(over, best["positive_weight"]))
+    parts = checkpoint(stratified_split(train, LABEL, spec.stopping_share, spec.seed + 1))
+    over = oversample_minority(parts.where(F.col("split") == "train").drop("split"), FEATURES, LABEL, spec.minority_ratio, spec.neighbours, spec.seed)
+    stopping = parts.where(F.col("split") == "test").drop("split")
+    weighted = [with_weight(rows, best["positive_weight"]) for rows in (over, stopping)]
+    model, _ = fit_with_patience(*weighted, _gbt_params(best), spec.seed, spec.most_trees, spec.most_trees)
     ts = probability(model, test).select(F.col(LABEL).alias("label"), "score")
-    metrics = {
-        "roc_auc": MT.roc_auc(ts).first()[0],
-        "average_precision": MT.average_precision(ts).first()[0],
-    }
+    metrics = ranking_metrics(ts)
     conf = MT.confusion(ts, float(thr.threshold)).first().asDict()
     metrics.update({k: int(v) for k, v in conf.items()})
     metrics["validation_f1"] = float(thr.f1)
+    metrics["train_rows"] = parts.where(F.col("split") == "train").count()
     bundle = Bundle(model, float(thr.threshold), list(FEATURES), metrics,
                     {k: float(v) for k, v in best.items()})
     if path is None:
@@ -288,93 +344,65 @@ def importance(nodes: DataFrame, features=FEATURES, baseline=10) -> DataFrame:
     return j.withColumn("gain_rank", F.row_number().over(w).cast("int"))
 
 
-def _tree_arrays(pdf: pd.DataFrame):
-    trees = []
-    for t, g in pdf.groupby("tree"):
-        g = g.sort_values("id")
-        idx = {int(i): k for k, i in enumerate(g["id"])}
-        left = np.array([idx.get(int(v), -1) for v in g["left"]])
-        right = np.array([idx.get(int(v), -1) for v in g["right"]])
-        trees.append((float(g["weight"].iloc[0]), left, right, g["feature"].fillna(-1).astype(int).to_numpy(),
-                      g["threshold"].fillna(0.0).to_numpy(dtype=float), g["value"].to_numpy(dtype=float),
-                      g["cover"].to_numpy(dtype=float), idx[0]))
-    return trees
-
-
-def _expected(tree) -> float:
-    _, left, right, _, _, value, cover, root = tree
-
-    def rec(j):
-        if left[j] < 0:
-            return value[j]
-        cl, cr = cover[left[j]], cover[right[j]]
-        return (cl * rec(left[j]) + cr * rec(right[j])) / (cl + cr)
-    return rec(root)
-
-
-def _tree_shap(tree, x, phi):
-    """Path-dependent TreeSHAP (Lundberg et al., 2018, Algorithm 2) for one tree."""
-    _, left, right, feat, thr, value, cover, root = tree
-
-    def extend(m, pz, po, pi):
-        m = [list(e) for e in m] + [[pi, pz, po, 1.0 if not m else 0.0]]
-        ln = len(m) - 1
-        if ln == 0:
-            m[0][3] = 1.0
-        for i in range(ln - 1, -1, -1):
-            m[i + 1][3] += po * m[i][3] * (i + 1) / (ln + 1)
-            m[i][3] = pz * m[i][3] * (ln - i) / (ln + 1)
-        return m
-
-    def unwind(m, i):
-        ln = len(m) - 1
-        n = m[ln][3]
-        m = [list(e) for e in m]
-        po, pz = m[i][2], m[i][1]
-        for j in range(ln - 1, -1, -1):
-            if po != 0:
-                t = m[j][3]
-                m[j][3] = n * (ln + 1) / ((j + 1) * po)
-                n = t - m[j][3] * pz * (ln - j) / (ln + 1)
-            else:
-                m[j][3] = m[j][3] * (ln + 1) / (pz * (ln - j))
-        for j in range(i, ln):
-            m[j][0], m[j][1], m[j][2] = m[j + 1][0], m[j + 1][1], m[j + 1][2]
-        return m[:ln]
-
-    def unwound_sum(m, i):
-        ln = len(m) - 1
-        po, pz = m[i][2], m[i][1]
-        total = 0.0
-        if po != 0:
-            n = m[ln][3]
-            for j in range(ln - 1, -1, -1):
-                t = n / ((j + 1) * po)
-                total += t
-                n = m[j][3] - t * pz * (ln - j)
-        else:
-            for j in range(ln - 1, -1, -1):
-                total += m[j][3] / (pz * (ln - j))
-        return total * (ln + 1)
-
-    def rec(j, m, pz, po, pi):
-        m = extend(m, pz, po, pi)
-        if left[j] < 0:
-            for i in range(1, len(m)):
-                w = unwound_sum(m, i)
-                phi[m[i][0]] += w * (m[i][2] - m[i][1]) * value[j]
-            return
-        f = feat[j]
-        hot, cold = (left[j], right[j]) if x[f] <= thr[j] else (right[j], left[j])
-        iz, io = 1.0, 1.0
-        k = next((i for i in range(1, len(m)) if m[i][0] == f), None)
-        if k is not None:
-            iz, io = m[k][1], m[k][2]
-            m = unwind(m, k)
-        rec(hot, m, iz * cover[hot] / cover[j], io, f)
-        rec(cold, m, iz * cover[cold] / cover[j], 0.0, f)
-
-    rec(root, [], 1.0, 1.0, -1)
+@dataclass
+class LeafPaths:
+    """All leaves of an ensemble as arrays. On its path, a leaf splits on some features; each of them
+    bounds the value (``low`` < x <= ``high``) and has a ``share``: how much of the
+    training rows goes this way where the value isn't known. Shorter paths are filled up with
+    features that change nothing."""
+
+    value: np.ndarray    # (leaves,), with the tree's weight
+    feature: np.ndarray  # (leaves, longest path)
+    low: np.ndarray
+    high: np.ndarray
+    share: np.ndarray
+
+    @classmethod
+    def of(cls, nodes: pd.DataFrame) -> "LeafPaths":
+        leaves = []
+        for _, tree in nodes.groupby("tree"):
+            rows = {int(r.id): r for r in tree.itertuples()}
+            open_ = [(rows[0], {})]
+            while open_:
+                node, path = open_.pop()
+                if node.left < 0:
+                    leaves.append((node.weight * node.value, path))
+                    continue
+                for side, below in (("low", rows[int(node.right)]), ("high", rows[int(node.left)])):
+                    low, high, share = path.get(int(node.feature), (-np.inf, np.inf, 1.0))
+                    low, high = (max(low, node.threshold), high) if side == "low" else (low, min(high, node.threshold))
+                    open_.append((below, path | {int(node.feature): (low, high, share * below.cover / node.cover)}))
+        width = max([1, *(len(path) for _, path in leaves)])
+        filled = [[(f, *bounds) for f, bounds in path.items()] + [(0, -np.inf, np.inf, 1.0)] * (width - len(path)) for _, path in leaves]
+        table = np.array(filled, float).reshape(len(leaves), width, 4)
+        return cls(np.array([v for v, _ in leaves], float), table[..., 0].astype(int), *np.moveaxis(table[..., 1:], 2, 0))
+
+    @property
+    def mean(self) -> float:
+        """The ensemble's value when no feature is known."""
+        return float((self.value * self.share.prod(1)).sum())
+
+    def attributions(self, x: np.ndarray, cells: int = 1 << 22) -> np.ndarray:
+        """Path-dependent tree Shapley values of each row and feature.
+
+        A leaf gives feature f its value times (met - share) times the mean, over all orders of the other
+        features, of the product of ``met`` for those before f and ``share`` for those after. That mean is the
+        integral over t in (0, 1) of the product of (1 - t) share + t met: a polynomial, so a
+        few Gauss points give it exactly."""
+        points, weights = np.polynomial.legendre.leggauss(self.feature.shape[1] // 2 + 1)
+        out = np.zeros(x.shape)
+        leaves = max(1, cells // max(1, self.feature.shape[1] * len(x)))
+        for at in range(0, len(self.value), leaves):
+            feature, low, high, share = (a[at:at + leaves] for a in (self.feature, self.low, self.high, self.share))
+            known = x[:, feature]
+            change = ((known > low) & (known <= high)) - share
+            inner = np.zeros(change.shape)
+            for t, weight in zip((points + 1) / 2, weights / 2):
+                terms = share + t * change
+                inner += weight * terms.prod(2, keepdims=True) / terms
+            parts = (change * inner * self.value[at:at + leaves, None]).reshape(len(x), -1)
+            out += parts @ (feature.reshape(-1, 1) == np.arange(x.shape[1]))
+        return out
 
 
 def shapley_frame(features: DataFrame, nodes: DataFrame, feature_names=FEATURES, key: str = "client_id") -> DataFrame:
@@ -382,28 +410,17 @@ def shapley_frame(features: DataFrame, nodes: DataFrame, feature_names=FEATURES,
     (Spark's probability is sigmoid(2 * margin)), plus 'expected_value'.
     The trees are small and go to every task; clients are processed in Arrow
     batches."""
-    spark = features.sparkSession
-    trees_pdf = nodes.toPandas()
-    bc = spark.sparkContext.broadcast(trees_pdf)
     names = list(feature_names)
+    paths = features.sparkSession.sparkContext.broadcast(LeafPaths.of(nodes.toPandas()))
 
     def run(batches):
-        trees = _tree_arrays(bc.value)
-        base = 2.0 * sum(t[0] * _expected(t) for t in trees)
-        for pdf in batches:
-            out_k, out_f, out_v = [], [], []
-            xs = pdf[names].to_numpy(dtype=float)
-            for key_v, x in zip(pdf[key], xs):
-                phi = np.zeros(len(names) + 1)
-                for t in trees:
-                    p = np.zeros(len(names) + 1)
-                    _tree_shap(t, x, p)
-                    phi += t[0] * p
-                phi *= 2.0
-                out_k += [key_v] * (len(names) + 1)
-                out_f += names + ["expected_value"]
-                out_v += list(phi[:len(names)]) + [base]
-            yield pd.DataFrame({key: out_k, "feature": out_f, "attribution": out_v})
+        for batch in batches:
+            for at in range(0, len(batch), 1000):
+                rows = batch.iloc[at:at + 1000]
+                values = paths.value.attributions(rows[names].to_numpy(dtype=float))
+                values = np.column_stack([2.0 * values, np.full(len(rows), 2.0 * paths.value.mean)])
+                yield pd.DataFrame({key: np.repeat(rows[key].to_numpy(), len(names) + 1),
+                                    "feature": np.tile([*names, "expected_value"], len(rows)), "attribution": values.ravel()})
 
     schema = T.StructType([T.StructField(key, T.StringType()), T.StructField("feature", T.StringType()),
                            T.StructField("attribution", T.DoubleType())])

@@ -5,9 +5,6 @@ from __future__ import annotations
 
 import os
 
-import numpy as np
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -113,21 +110,16 @@ def oof_metrics(oof: DataFrame) -> DataFrame:
 
 
 def score_calibration(spark: SparkSession, base_dir: str, spec: ModelSpec = SPEC) -> DataFrame:
-    """Platt scaling per fold (sigmoid of the fold model's score fitted on the
+    """Platt scaling per fold (a sigmoid of the fold model's score, fitted on the
     held-out fold), averaged over the folds' calibrated outputs."""
-    x, models = _fold_models(spark, base_dir, spec)
-    calibrated = None
+    scored, models = _fold_models(spark, base_dir, spec)
     for k, m in models:
-        held = MD.probability(m, x.where(F.col("fold") == k)).select("score", F.col("churned").cast("double").alias("label"))
-        va = VectorAssembler(inputCols=["score"], outputCol="features")
-        lr = LogisticRegression(featuresCol="features", labelCol="label", regParam=0.0, maxIter=100).fit(va.transform(held))
-        a, b = float(lr.coefficients[0]), float(lr.intercept)
-        allp = MD.probability(m, x).select("client_id", "churned", "score")
-        c = allp.select("client_id", "churned", (1 / (1 + F.exp(-(F.lit(a) * F.col("score") + F.lit(b))))).alias(f"c{k}"))
-        calibrated = c if calibrated is None else calibrated.join(c.drop("churned"), "client_id")
-    cols = [F.col(f"c{k}") for k, _ in models]
-    return calibrated.select("client_id", F.col("churned").cast("int").alias("churned"),
-                             (sum(cols[1:], cols[0]) / len(cols)).alias("calibrated_probability"))
+        scored = MD.probability(m, scored, f"s{k}")
+    scored = checkpoint(scored)
+    label = F.col("churned").cast("double").alias("label")
+    fits = in_parallel(lambda k: MD.calibration(scored.where(F.col("fold") == k).select(F.col(f"s{k}").alias("score"), label)), range(spec.folds), spec.parallelism)
+    parts = [1 / (1 + F.exp(-(F.lit(slope) * F.col(f"s{k}") + F.lit(start)))) for k, (slope, start) in enumerate(fits)]
+    return scored.select("client_id", F.col("churned").cast("int").alias("churned"), (sum(parts[1:], parts[0]) / len(parts)).alias("calibrated_probability"))
 
 
 def _nodes(spark, base_dir):

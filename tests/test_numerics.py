@@ -8,11 +8,12 @@ import itertools
 import math
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from riverbank.operators import policy as PO
-from riverbank.operators.model import _expected, _tree_shap
+from riverbank.operators.model import LeafPaths
 from riverbank.operators.sampling import (nearest_neighbours, oversample_minority, stratified_folds,
                                           stratified_split)
 
@@ -148,52 +149,55 @@ def test_ridge_policy_matches_numpy_solve(spark):
         np.testing.assert_allclose(p.theta, want, rtol=1e-9, atol=1e-9)
 
 
-# A three-feature tree: node arrays (left, right, feature, threshold, value, cover).
-TREE = (
-    1.0,
-    np.array([1, 3, 5, -1, -1, -1, -1]),
-    np.array([2, 4, 6, -1, -1, -1, -1]),
-    np.array([0, 1, 2, -1, -1, -1, -1]),
-    np.array([0.5, 1.0, -0.5, 0, 0, 0, 0]),
-    np.array([0.0, 0.0, 0.0, 3.0, -1.0, 2.0, 0.5]),
-    np.array([100.0, 60.0, 40.0, 45.0, 15.0, 10.0, 30.0]),
-    0,
-)
-
-
-def _cond_value(tree, x, known):
-    _, left, right, feat, thr, value, cover, root = tree
-
-    def rec(j):
-        if left[j] < 0:
-            return value[j]
-        f = feat[j]
-        if f in known:
-            return rec(left[j] if x[f] <= thr[j] else right[j])
-        cl, cr = cover[left[j]], cover[right[j]]
-        return (cl * rec(left[j]) + cr * rec(right[j])) / (cl + cr)
-    return rec(root)
-
-
-@pytest.mark.parametrize("x", [[0.2, 0.7, -1.0], [0.9, 3.0, 0.0], [0.5, 1.0, -0.5]])
-def test_tree_shapley_matches_enumeration(x):
-    n = 3
-    phi = np.zeros(n + 1)
-    _tree_shap(TREE, np.array(x), phi)
-    for i in range(n):
-        others = [j for j in range(n) if j != i]
-        want = 0.0
-        for size in range(n):
-            for s in itertools.combinations(others, size):
-                w = math.factorial(size) * math.factorial(n - size - 1) / math.factorial(n)
-                want += w * (_cond_value(TREE, x, set(s) | {i}) - _cond_value(TREE, x, set(s)))
-        assert math.isclose(phi[i], want, abs_tol=1e-12), (i, phi[i], want)
-    assert math.isclose(_expected(TREE) + phi[:n].sum(), _cond_value(TREE, x, {0, 1, 2}), abs_tol=1e-12)
+def _random_tree(rng, depth, tree=0):
+    """Nodes of a tree that splits on the same few features again and again."""
+    rows = []
 
+    def grow(level, cover):
+        own = len(rows)
+        rows.append(None)
+        left = right = feature = -1
+        threshold = value = 0.0
+        if level < depth and (level == 0 or rng.random() < 0.8):
+            part = rng.uniform(0.1, 0.9)
+            feature, threshold = int(rng.integers(3)), rng.uniform(-1, 1)
+            left, right = grow(level + 1, cover * part), grow(level + 1, cover * (1 - part))
+        else:
+            value = rng.normal()
+        rows[own] = (tree, 0.5 + tree, own, left, right, feature, threshold, value, cover)
+        return own
+
+    grow(0, 100.0)
+    return pd.DataFrame(rows, columns=["tree", "weight", "id", "left", "right", "feature", "threshold", "value", "cover"])
+
+
+def _known_value(tree, x, known, at=0):
+    node = tree.iloc[at]
+    if node.left < 0:
+        return node.weight * node.value
+    if node.feature in known:
+        return _known_value(tree, x, known, int(node.left if x[int(node.feature)] <= node.threshold else node.right))
+    return sum(tree.iloc[int(j)].cover / node.cover * _known_value(tree, x, known, int(j)) for j in (node.left, node.right))
+
+
+def test_tree_shapley_matches_enumeration():
+    rng, n = np.random.default_rng(3), 3
+    trees = [_random_tree(rng, depth, i) for i, depth in enumerate((0, 1, 3, 5))]
+    x = np.vstack([rng.uniform(-1, 1, (6, n)), [trees[2].threshold.iloc[0]] * n])
+    paths = LeafPaths.of(pd.concat(trees))
+    value = lambda row, known: sum(_known_value(t, row, known) for t in trees)
+    for cells in (1, 1 << 20):  # one leaf at a time, and all at once
+        found = paths.attributions(x, cells)
+        for row, phi in zip(x, found):
+            for i in range(n):
+                others = [j for j in range(n) if j != i]
+                want = sum(math.factorial(k) * math.factorial(n - k - 1) / math.factorial(n) * (value(row, {*s, i}) - value(row, {*s}))
+                           for k in range(n) for s in itertools.combinations(others, k))
+                assert math.isclose(phi[i], want, abs_tol=1e-10)
+            assert math.isclose(paths.mean + phi.sum(), value(row, {0, 1, 2}), abs_tol=1e-10)
 
-def test_correlation_matrix_matches_pairwise_complete_pandas(spark):
-    import pandas as pd
 
+def test_correlation_matrix_matches_pairwise_complete_pandas(spark):
     from riverbank.operators.profiling import correlation_matrix
 
     nan = None
