@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riverbank.functions.columns import clip, keyed_uniform
-from riverbank.operators.ranking import rank_normalize
+from riverbank.operators.ranking import with_normalized_ranks
 
 
 @dataclass(frozen=True)
@@ -86,18 +86,21 @@ EMAIL_BASE, EMAIL_SLOPE = 1.10, 0.75
 CALL_BASE, CALL_SLOPE = 0.75, 0.45
 
 
-def action_effects(dec: DataFrame, by=("month",)) -> DataFrame:
-    """Per decision and action, the churn multiplier (long form)."""
-    d = dec.select("decision_id", *by, "digital_txn_ratio", relationship_depth().alias("depth"))
-    d = rank_normalize(d, "digital_txn_ratio", "decision_id", list(by), "r_digital")
-    d = rank_normalize(d, "depth", "decision_id", list(by), "r_depth")
-    mult = F.array(
+def _with_multipliers(dec: DataFrame, by, *keep: str) -> DataFrame:
+    """Per decision, the ``keep`` columns and ``multipliers``: what each action does to its churn risk."""
+    d = dec.select("decision_id", *by, *keep, "digital_txn_ratio", relationship_depth().alias("depth"))
+    d = with_normalized_ranks(d, {"r_digital": "digital_txn_ratio", "r_depth": "depth"}, "decision_id", list(by))
+    return d.select("decision_id", *keep, F.array(
         F.struct(F.lit("no_action").alias("action"), F.lit(1.0).alias("multiplier")),
         F.struct(F.lit("push_notification").alias("action"), F.lit(PUSH_MULTIPLIER).alias("multiplier")),
         F.struct(F.lit("email").alias("action"), (EMAIL_BASE - EMAIL_SLOPE * F.col("r_digital")).alias("multiplier")),
         F.struct(F.lit("call").alias("action"), (CALL_BASE - CALL_SLOPE * F.col("r_depth")).alias("multiplier")),
-    )
-    return d.select("decision_id", F.inline(mult))
+    ).alias("multipliers"))
+
+
+def action_effects(dec: DataFrame, by=("month",)) -> DataFrame:
+    """Per decision and action, the churn multiplier (long form)."""
+    return _with_multipliers(dec, by).select("decision_id", F.inline("multipliers"))
 
 
 # Treatment probabilities per risk band, in catalog order
@@ -152,18 +155,27 @@ def realized_reward(dec: DataFrame, catalog: DataFrame, lam: float = 1.0) -> Dat
 RISK_FLOOR, RISK_CAP = 0.001, 0.95
 
 
-def expected_rewards(dec: DataFrame, catalog: DataFrame, by=("month",)) -> DataFrame:
-    """Per decision and action: ``(1 - clip(risk*multiplier, 0.001, 0.95))*value - cost``."""
-    eff = action_effects(dec, by)
-    base = dec.select("decision_id", "churn_risk_score", "customer_value_score")
-    j = eff.join(base, "decision_id").join(F.broadcast(catalog.select("action", "action_idx", "cost")), "action")
-    er = (1 - clip(F.col("churn_risk_score") * F.col("multiplier"), RISK_FLOOR, RISK_CAP)) * F.col("customer_value_score") - F.col("cost")
-    return j.select("decision_id", "action", "action_idx", er.alias("expected_reward"))
+def rewards_per_decision(dec: DataFrame, catalog: DataFrame, by=("month",)) -> DataFrame:
+    """Per decision, ``rewards``: each catalog action's expected reward
+    ``(1 - clip(risk*multiplier, 0.001, 0.95))*value - cost``, computed inside the row."""
+    actions = catalog.agg(F.collect_list(F.struct("action", "action_idx", "cost")).alias("actions"))  # a handful
+    d = _with_multipliers(dec, by, "churn_risk_score", "customer_value_score").crossJoin(F.broadcast(actions))
+    known = F.filter("actions", lambda a: F.exists("multipliers", lambda m: m["action"] == a["action"]))
+
+    def reward(a):
+        multiplier = F.filter("multipliers", lambda m: m["action"] == a["action"])[0]["multiplier"]
+        risk = clip(F.col("churn_risk_score") * multiplier, RISK_FLOOR, RISK_CAP)
+        return F.struct(((1 - risk) * F.col("customer_value_score") - a["cost"]).alias("expected_reward"), (-a["action_idx"]).alias("order"), a["action"].alias("action"))
+
+    return d.select("decision_id", F.transform(known, reward).alias("rewards"))
+
+
+def expected_rewards(rewards: DataFrame) -> DataFrame:
+    """One row per decision and action of ``rewards_per_decision``."""
+    return rewards.select("decision_id", F.inline("rewards")).select("decision_id", "action", "expected_reward")
 
 
-def best_expected(er_long: DataFrame) -> DataFrame:
+def best_expected(rewards: DataFrame) -> DataFrame:
     """Highest expected reward per decision; the lower action_idx wins a tie."""
-    s = er_long.groupBy("decision_id").agg(
-        F.max_by(F.struct("action", "expected_reward"),
-                 F.struct("expected_reward", (-F.col("action_idx")).alias("neg_idx"))).alias("b"))
-    return s.select("decision_id", F.col("b.action").alias("best_action"), F.col("b.expected_reward").alias("best_reward"))
+    best = rewards.select("decision_id", F.array_max("rewards").alias("b"))
+    return best.select("decision_id", F.col("b.action").alias("best_action"), F.col("b.expected_reward").alias("best_reward"))

@@ -13,6 +13,7 @@ assemble the table.
 
 from __future__ import annotations
 
+import datetime as dt
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Window
@@ -70,12 +71,13 @@ def windowed_owner_transactions(products: DataFrame, transactions: DataFrame, sp
         "amount", "channel", "direction")
 
 
-def transaction_features(transactions: DataFrame, pop_owners: DataFrame, spec: FeatureSpec) -> DataFrame:
-    """Per client: rows, active months, amount moments, monthly-count slope,
-    channel and direction counts, and recency, from product-month partials."""
-    t = transactions.where(F.col("product_id").isNotNull() & in_window("txn_time", spec))
-    amount = F.col("amount")
-    partial = t.groupBy("product_id", month_start("txn_time").alias("month")).agg(
+def ledger_sums(transactions: DataFrame, spec: FeatureSpec) -> DataFrame:
+    """Partial sums per product and month, from which every window that begins with a month and ends at the
+    start of a month's last day is put together. ``late`` rows are those of that last day."""
+    amount, month = F.col("amount"), month_start("txn_time")
+    last_day = F.last_day("txn_time").cast("timestamp_ntz")
+    return transactions.where(F.col("product_id").isNotNull()).groupBy(
+        "product_id", month.alias("month"), (F.col("txn_time").cast("timestamp_ntz") > last_day).alias("late")).agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.count(amount).alias("n_amt"),
         F.sum(amount).alias("s_amt"),
@@ -84,6 +86,20 @@ def transaction_features(transactions: DataFrame, pop_owners: DataFrame, spec: F
         F.count_if(F.col("direction") == "D").alias("n_d"),
         F.count_if(F.col("direction") == "C").alias("n_c"),
         F.max("txn_time").alias("last_ts"))
+
+
+def sums_in_window(sums: DataFrame, spec: FeatureSpec) -> DataFrame:
+    """The partial sums that make up the window of ``spec``."""
+    start, end = spec.window_start, spec.window_end
+    if (start.day, start.time()) != (1, dt.time()) or ((end + dt.timedelta(days=1)).day, end.time()) != (1, dt.time()):
+        raise ValueError(f"monthly sums don't make up the window {start} to {end}")
+    last = F.col("month") == F.lit(end.date().replace(day=1))
+    return sums.where(F.col("month").between(F.lit(start.date()), F.lit(end.date())) & ~(last & F.col("late")))
+
+
+def transaction_features(partial: DataFrame, pop_owners: DataFrame, spec: FeatureSpec) -> DataFrame:
+    """Per client: rows, active months, amount moments, monthly-count slope,
+    channel and direction counts, and recency, from the window's ``ledger_sums``."""
     sums = ["n_rows", "n_amt", "s_amt", "dev", "n_dig", "n_d", "n_c"]
     # Squares around the client's own mean: subtracting large sums of squares would lose digits.
     client = Window.partitionBy("client_id")
@@ -168,11 +184,14 @@ def raw_features(tables: dict[str, DataFrame], spec: FeatureSpec) -> DataFrame:
 
     ``tables`` holds the typed frames under their raw names
     (account_holders, bank_products, bank_transactions, bank_balances, bank_contacts).
+    Stored ``ledger_sums`` among them take the place of the transactions.
     """
     products = tables["bank_products"]
     status = product_status(products, spec)
     pop_owners = population_owners(products, status)
-    txn = transaction_features(tables["bank_transactions"], pop_owners, spec)
+    sums = tables.get("ledger_sums")
+    sums = ledger_sums(tables["bank_transactions"].where(in_window("txn_time", spec)), spec) if sums is None else sums_in_window(sums, spec)
+    txn = transaction_features(sums, pop_owners, spec)
     bal = balance_features(tables["bank_balances"], pop_owners, spec)
     con = contact_features(tables["bank_contacts"], spec)
     hol = holder_features(tables["account_holders"], spec)

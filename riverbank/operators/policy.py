@@ -24,7 +24,7 @@ from riverbank.config import FEATURES, PolicySpec
 from riverbank.functions.columns import dot, keyed_uniform
 from riverbank.operators.decisions import decision_months
 from riverbank.operators.economics import relationship_depth
-from riverbank.operators.ranking import ordinal_rank, rank_normalize, running_sums
+from riverbank.operators.ranking import ordinal_rank, running_sums, with_normalized_ranks
 from riverbank.session import checkpoint
 from riverbank.sources.sinks import stored
 
@@ -36,9 +36,7 @@ DIM = 1 + len(CONTEXT_INPUTS)
 
 def context_inputs(dec: DataFrame) -> DataFrame:
     """The 27 unscaled inputs; ranks span the whole frame."""
-    d = dec.withColumn("depth", relationship_depth())
-    d = rank_normalize(d, "digital_txn_ratio", "decision_id", (), "r_digital")
-    d = rank_normalize(d, "depth", "decision_id", (), "r_depth")
+    d = with_normalized_ranks(dec.withColumn("depth", relationship_depth()), {"r_digital": "digital_txn_ratio", "r_depth": "depth"}, "decision_id")
     return (d.withColumn("risk", F.col("churn_risk_score")).withColumn("value", F.col("customer_value_score"))
             .withColumn("risk_x_value", F.col("risk") * F.col("value"))
             .withColumn("value_x_r_digital", F.col("value") * F.col("r_digital"))

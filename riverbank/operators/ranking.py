@@ -64,6 +64,14 @@ def rank_normalize(df: DataFrame, value: str, key: str, group=(), out: str = "ra
             .drop("_r", "_n"))
 
 
+def with_normalized_ranks(df: DataFrame, ranks: dict[str, str], key: str, group=()) -> DataFrame:
+    """Add each column ``ranks`` names: the ``rank_normalize`` of the column it maps to. Only that column,
+    ``key`` (unique) and ``group`` are sorted; the rest of the row waits for the join."""
+    for out, value in ranks.items():
+        df = df.join(rank_normalize(df.select(key, *group, value), value, key, group, out).select(key, out), key)
+    return df
+
+
 def rank_bins(df: DataFrame, value: str, key: str, k: int, group=(), out: str = "bin") -> DataFrame:
     """Quantile bins of the ordinal rank, so ties split:
     ``max(1, ceil((r - 1) * k / (n - 1)))``, 1 for a one-row group."""

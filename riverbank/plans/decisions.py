@@ -60,12 +60,12 @@ def realized_rewards(spark: SparkSession, base_dir: str, lam: float = 1.0) -> Da
 
 def expected_action_rewards(spark: SparkSession, base_dir: str) -> DataFrame:
     dec, cat = load(spark, base_dir)
-    return EC.expected_rewards(dec, cat).drop("action_idx")
+    return EC.expected_rewards(EC.rewards_per_decision(dec, cat))
 
 
 def best_expected_action(spark: SparkSession, base_dir: str) -> DataFrame:
     dec, cat = load(spark, base_dir)
-    return EC.best_expected(EC.expected_rewards(dec, cat))
+    return EC.best_expected(EC.rewards_per_decision(dec, cat))
 
 
 def monthly_risk_ranks(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from riverbank.config import BASELINE_FEATURES, FEATURES, FeatureSpec
 from riverbank.operators import features as FT
 from riverbank.operators.labels import at_risk_population as _at_risk, churn_labels as _labels
 from riverbank.plans.ingest import load_typed
-from riverbank.session import in_parallel
+from riverbank.session import checkpoint, in_parallel
 from riverbank.sources.sinks import stored
 from riverbank.plans.sqlparts import (
     TYPED_BALANCES_SELECT, TYPED_CONTACTS_SELECT, TYPED_HOLDERS_SELECT, TYPED_PRODUCTS_SELECT,
@@ -65,11 +65,14 @@ def churn_features_clean(spark: SparkSession, base_dir: str, spec: FeatureSpec =
 
 
 def churn_features_enhanced(spark: SparkSession, base_dir: str, spec: FeatureSpec = DEFAULT_SPEC) -> DataFrame:
-    """Write all twenty filled features and return them. Clients listed with conflicting
-    attributes are written beside them; their attributes count as unknown."""
+    """Write the raw, the clean and the enhanced feature table, all from one run, and return the last. Clients
+    listed with conflicting attributes are written beside them; their attributes count as unknown."""
     typed = load_typed(spark, base_dir)
     stored(FT.holder_conflicts(typed["account_holders"]), "conflicting_holders")
-    return stored(FT.feature_tables(typed, spec)["enhanced"], "features_enhanced")
+    tables = FT.feature_tables(typed, spec)
+    stored(tables["raw"], "features_raw")
+    stored(tables["clean"], "features_clean")
+    return stored(tables["enhanced"], "features_enhanced")
 
 
 def raw_twenty(spark: SparkSession, base_dir: str, spec: FeatureSpec = DEFAULT_SPEC) -> DataFrame:
@@ -84,8 +87,17 @@ def imputation_report(spark: SparkSession, base_dir: str, spec: FeatureSpec = DE
 
 def monthly_feature_snapshots(spark: SparkSession, base_dir: str, refs=SNAPSHOT_REFS) -> DataFrame:
     """The enhanced feature table as of each reference date, with that date's
-    own window, horizon, recency fill and medians; written with one partition per date."""
+    own window, horizon, recency fill and medians; written with one partition per date.
+
+    The ledger is read once, as sums per product and month. Of the other tables, the parsed
+    rows of all windows together are stored for the dates to share."""
     typed = load_typed(spark, base_dir)
+    specs = [FeatureSpec.as_of(ref) for ref in refs]
+    all_windows = specs[0].with_(window_start=min(s.window_start for s in specs), window_end=max(s.window_end for s in specs))
+    typed["ledger_sums"] = FT.ledger_sums(typed.pop("bank_transactions").where(FT.in_window("txn_time", all_windows)), all_windows)
+    typed["bank_balances"] = typed["bank_balances"].where((F.col("balance_type") == "ACCOUNT_BALANCE") & FT.in_window("valid_from", all_windows))
+    typed["bank_contacts"] = typed["bank_contacts"].where(FT.in_window("created_at", all_windows))
+    typed = dict(zip(typed, in_parallel(checkpoint, typed.values(), len(typed))))
 
     def one(ref):
         return FT.feature_tables(typed, FeatureSpec.as_of(ref))["enhanced"].select(F.lit(ref).alias("ref_date"), "*")
