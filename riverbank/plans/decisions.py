@@ -3,6 +3,8 @@ evaluation of the logged risk score, and log summaries."""
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -15,7 +17,8 @@ from riverbank.operators.decisions import (
 )
 from riverbank.operators.ranking import exact_quantiles, fixed_bins, ordinal_rank, quantile_bins, rank_normalize
 from riverbank.plans.sqlparts import sql_uniform
-from riverbank.sources.sinks import stored
+from riverbank.session import ensure_checkpoint_dir
+from riverbank.sources.sinks import write_table
 from riverbank.sources.tables import read_catalog, read_decision_log, read_table
 
 SEED = 42
@@ -270,11 +273,21 @@ def incremental_action_rewards(spark: SparkSession, base_dir: str) -> DataFrame:
 APPEND_COLUMNS = ["decision_id", "client_id", "reference_date", "action", "reward"]
 
 
+def append_months(log: DataFrame, log_dir: str) -> DataFrame:
+    """Append ``log`` to the table under ``log_dir`` month by month, repeats kept, as decisions arrive in
+    production; the table has one partition per month. Returns the whole table."""
+    months = [r.month for r in log.select(F.trunc("reference_date", "month").alias("month")).distinct().orderBy("month").collect()]
+    for month in months:
+        first = F.lit(month)
+        batch = log.where((F.col("reference_date") >= first) & (F.col("reference_date") < F.add_months(first, 1)))  # reaches the scan
+        write_table(batch.withColumn("month", first), log_dir, partition_by=["month"], mode="append")
+    return log.sparkSession.read.parquet(log_dir).select(log.columns) if months else log
+
+
 def decision_log_append(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Write the log partitioned by decision month, each month's batch beside the others and
-    repeats kept, and return the written log."""
+    """Build a new log from the decisions of each month in turn, and return it."""
     log = read_decision_log(spark, base_dir).select(*APPEND_COLUMNS)
-    return stored(log.withColumn("month", F.trunc("reference_date", "month")), "decision_log", ["month"]).drop("month")
+    return append_months(log, f"{ensure_checkpoint_dir(spark).rstrip('/')}/decision_log/version-{uuid.uuid4().hex}")
 
 
 def learning_schedule_frame(dec: DataFrame, cat: DataFrame, spec: PolicySpec = PolicySpec()) -> DataFrame:
