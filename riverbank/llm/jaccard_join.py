@@ -312,10 +312,12 @@ def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     found = _grouped(docs, id_col, text_col, settings).where("component is not null")
     kept = (found.groupBy("component").agg(F.min(F.struct(F.col("id").isNull().alias("unnamed"), "id", "text_key")).alias("k"))
             .select(F.col("k.id").alias("kept_id"), F.col("k.text_key").alias("kept_key")))
-    worded = F.coalesce(F.col(text_col), F.lit("")).rlike(r"[^\x20\x09-\x0D]")
-    one = docs.where(worded).join(
-        kept, docs[id_col].eqNullSafe(F.col("kept_id")) & (F.xxhash64(text_col) == F.col("kept_key"))).dropDuplicates(["kept_id", "kept_key"])
-    return one.select(*docs.columns).unionAll(docs.where(~worded))
+    names = [f"c{i}" for i in range(len(docs.columns))]  # no name of docs clashes with these
+    own, text = docs.toDF(*names), names[docs.columns.index(text_col)]
+    worded = F.coalesce(F.col(text), F.lit("")).rlike(r"[^\x20\x09-\x0D]")
+    same = F.col(names[docs.columns.index(id_col)]).eqNullSafe(F.col("kept_id")) & (F.xxhash64(text) == F.col("kept_key"))
+    one = own.where(worded).join(kept, same).dropDuplicates(["kept_id", "kept_key"])
+    return one.select(*names).unionAll(own.where(~worded)).toDF(*docs.columns)
 
 
 def near_duplicate_documents(spark, base_dir: str) -> DataFrame:

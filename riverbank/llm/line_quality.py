@@ -164,17 +164,20 @@ def _boilerplate(texts: DataFrame, rules: QualityRules) -> np.ndarray:
     return np.sort(frequent.select("line").toArrow().column("line").to_numpy())
 
 
-def _judged(docs: DataFrame, text_col: str, host_col: str, rules: QualityRules) -> DataFrame:
-    """``docs`` without its text, plus the verdict and ``_cleaned``, the text without boilerplate lines."""
-    marked = docs.withColumn("_host", F.xxhash64(F.coalesce(F.col(host_col).cast("string"), F.lit(""))))
-    boilerplate = _boilerplate(marked.select(F.col(text_col).alias("text"), "_host"), rules)
-    failed = (F.col("n_words") < rules.least_words) | (100 * F.col("n_repeat_words") > rules.repeat_percent * F.col("n_words"))
-    depleted = 100 * F.col("boilerplate_words") > rules.removed_percent * F.col("n_words")
-    judged = map_texts(marked, text_col, _COUNTS + ", _cleaned string", lambda texts, hosts: _judge_texts(texts, hosts, boilerplate), beside="_host")
-    return judged.withColumn("base_failed", failed).withColumn("kept", ~F.col("base_failed") & ~depleted)
+_VERDICT = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "boilerplate_words", "base_failed", "kept")
 
 
-_VERDICT = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "boilerplate_words", "base_failed", "kept")
+def _judged(docs: DataFrame, text_col: str, host_col: str, rules: QualityRules) -> tuple[DataFrame, list[str]]:
+    """The verdict, ``cleaned`` (the text without boilerplate lines) and the columns of ``docs`` but the text, under
+    numbered names, so that no name of ``docs`` clashes with a result; also those names in the order of ``docs``."""
+    names = [f"c{i}" for i in range(len(docs.columns))]
+    text, host = names[docs.columns.index(text_col)], names[docs.columns.index(host_col)]
+    marked = docs.toDF(*names).withColumn("_host", F.xxhash64(F.coalesce(F.col(host).cast("string"), F.lit(""))))
+    boilerplate = _boilerplate(marked.select(F.col(text).alias("text"), "_host"), rules)
+    failed = (F.col("n_words") < rules.least_words) | (100 * F.col("n_repeat_words") > rules.repeat_percent * F.col("n_words"))
+    depleted = 100 * F.col("boilerplate_words") > rules.removed_percent * F.col("n_words")
+    judged = map_texts(marked, text, _COUNTS + ", cleaned string", lambda texts, hosts: _judge_texts(texts, hosts, boilerplate), beside="_host")
+    return judged.withColumn("base_failed", failed).withColumn("kept", ~F.col("base_failed") & ~depleted), ["cleaned" if n == text else n for n in names]
 
 
 def document_quality(docs: DataFrame, text_col: str = "text", host_col: str = "source",
@@ -184,22 +187,24 @@ def document_quality(docs: DataFrame, text_col: str = "text", host_col: str = "s
 
     Words are runs without ASCII white space. Null, empty and blank texts have no words
     and fail. Rows without a host are counted together. Repeated rows each get
-    the same verdict."""
-    return _judged(docs, text_col, host_col, rules).select(*[c for c in docs.columns if c != text_col], *_VERDICT)
+    the same verdict. Columns of ``docs`` keep their values even if they share a result's name."""
+    judged, own = _judged(docs, text_col, host_col, rules)
+    return judged.select(*[n for n in own if n != "cleaned"], *_VERDICT).toDF(*[c for c in docs.columns if c != text_col], *_VERDICT)
 
 
 def clean_documents(docs: DataFrame, text_col: str = "text", host_col: str = "source",
                     rules: QualityRules = QualityRules()) -> DataFrame:
     """``docs`` with boilerplate lines taken out of its texts, plus the columns of
     ``document_quality``, which describe the texts as they were."""
-    judged = _judged(docs, text_col, host_col, rules).withColumnRenamed("_cleaned", text_col)
-    return judged.select(*docs.columns, *_VERDICT)
+    judged, own = _judged(docs, text_col, host_col, rules)
+    return judged.select(*own, *_VERDICT).toDF(*docs.columns, *_VERDICT)
 
 
 def drop_poor_documents(docs: DataFrame, text_col: str = "text", host_col: str = "source",
                         rules: QualityRules = QualityRules()) -> DataFrame:
     """The rows of ``docs`` that ``document_quality`` keeps, without their boilerplate lines."""
-    return clean_documents(docs, text_col, host_col, rules).where("kept").select(*docs.columns)
+    judged, own = _judged(docs, text_col, host_col, rules)
+    return judged.where("kept").select(*own).toDF(*docs.columns)
 
 
 def documents_by_quality(spark, base_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+from bisect import bisect_right
 from collections.abc import Callable
 
 import pyarrow as pa
@@ -94,11 +95,34 @@ def _score(text: str, start: int, end: int, kind: str, base: float) -> float:
     return base - 0.3 * any(w in before for w in OTHERWISE)
 
 
+class Gaps:
+    """What lies between spans, which may overlap one another, and between those taken since."""
+
+    def __init__(self, spans: list[tuple[int, int]]):
+        self.starts: list[int] = []
+        self.ends: list[int] = []
+        for start, end in sorted(spans):
+            if self.ends and start < self.ends[-1]:
+                self.ends[-1] = max(self.ends[-1], end)
+            else:
+                self.starts.append(start)
+                self.ends.append(end)
+
+    def take(self, start: int, end: int) -> bool:
+        """Whether nothing taken overlaps this span; if so, it is taken now."""
+        at = bisect_right(self.ends, start)
+        if at < len(self.starts) and self.starts[at] < end:
+            return False
+        self.starts.insert(at, start)
+        self.ends.insert(at, end)
+        return True
+
+
 def personal_spans(text: str) -> list[tuple[int, int, str]]:
     """The certain spans and those whose score, with context, is high enough.
     An added span never overlaps another one."""
     found = certain_spans(text)
-    taken = sorted((a, b) for a, b, _ in found)
+    taken = [(a, b) for a, b, _ in found]
     added = []
     proposals: tuple[tuple[re.Pattern, str, float, Callable[[str], bool]], ...] = (
         (_IBAN, "iban", 0.7, mod97), (_NATIONAL_ID, "national_id", 0.3, lambda s: s[:3] not in ("000", "666") and s[0] != "9"),
@@ -109,10 +133,8 @@ def personal_spans(text: str) -> list[tuple[int, int, str]]:
             start, end = m.span()
             if valid(m[0]) and _score(text, start, end, kind, base) >= LEAST_SCORE:
                 added.append((start, end, kind))
-    for start, end, kind in added:
-        if not any(a < end and start < b for a, b in taken):
-            taken.append((start, end))
-            found.append((start, end, kind))
+    free = Gaps(taken)
+    found += [span for span in added if free.take(*span[:2])]
     return sorted(found, key=lambda x: (x[0], KINDS.index(x[2])))
 
 

@@ -9,6 +9,8 @@ the vocabulary become their bytes.
 from __future__ import annotations
 
 import hashlib
+from functools import cached_property
+from heapq import heapify, heappop, heappush
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +21,7 @@ from riverbank.llm.frames import map_texts
 from riverbank.llm.word_ids import WordEncoder
 
 _NO_PAIR = np.int32(2**31 - 1)
+LONG_WORD = 2000
 _MARK = "▁"  # stands for a space in pieces
 
 
@@ -98,6 +101,35 @@ class PieceVocabulary:
         order = np.argsort(word, kind="stable")
         return symbols[order], word[order]
 
+    @cached_property
+    def _pair_table(self) -> dict[int, tuple[int, int]]:
+        return dict(zip(self.pair_keys.tolist(), zip(self.pair_ranks.tolist(), self.pair_pieces.tolist())))
+
+    def merge_long(self, symbols: np.ndarray) -> np.ndarray:
+        """What ``merge`` does, for one long word: rounds that merge one place each would take
+        quadratic time, so the places wait in a heap by rank and position."""
+        pairs, size, n = self._pair_table, self.size, len(symbols)
+        ranks, _ = self.pairs(symbols[:-1], symbols[1:])
+        at = np.flatnonzero(ranks != _NO_PAIR)
+        own, after, before = symbols.tolist(), [*range(1, n + 1)], [*range(-1, n - 1)]
+        heap = list(zip(ranks[at].tolist(), at.tolist(), symbols[at].tolist(), symbols[at + 1].tolist()))
+        heapify(heap)
+        gone = -(2**31)
+        while heap:
+            _, i, left, right = heappop(heap)
+            j = after[i]
+            if j == n or own[i] != left or own[j] != right:
+                continue
+            own[i], own[j] = pairs[left * size + right][1], gone
+            after[i] = k = after[j]
+            if k < n:
+                before[k] = i
+            for a, b in ((before[i], i), (i, k)):
+                if a >= 0 and b < n and own[a] >= 0 and own[b] >= 0 and (found := pairs.get(own[a] * size + own[b])):
+                    heappush(heap, (found[0], a, own[a], own[b]))
+        merged = np.array(own, np.int64)
+        return merged[merged != gone].astype(symbols.dtype)
+
     def encode_words(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of the words, one after another, and how many each has."""
         texts = [w.decode("utf-8") for w in words]
@@ -106,7 +138,18 @@ class PieceVocabulary:
         symbols = self.chars[chars]
         unknown = symbols < 0
         symbols[unknown] = -1 - chars[unknown].astype(np.int32)
-        symbols, word = self.merge(symbols, word)
+        lengths = np.bincount(word, minlength=len(words))
+        long = np.flatnonzero(lengths > LONG_WORD)
+        if len(long):
+            ends = np.cumsum(lengths)
+            done = [self.merge_long(symbols[ends[i] - lengths[i]:ends[i]]) for i in long.tolist()]
+            short = lengths[word] <= LONG_WORD
+            merged, owner = self.merge(symbols[short], word[short])
+            owner = np.concatenate([owner, np.repeat(long, [len(d) for d in done])])
+            order = np.argsort(owner, kind="stable")
+            symbols, word = np.concatenate([merged, *done])[order], owner[order]
+        else:
+            symbols, word = self.merge(symbols, word)
         if unknown.any():
             rest = np.flatnonzero(symbols < 0)
             raw = [chr(-1 - c).encode("utf-8") for c in symbols[rest].tolist()]

@@ -8,6 +8,7 @@ worker lives. When the memory is full, words that came only once are forgotten.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable
 from itertools import chain
 
@@ -91,6 +92,20 @@ def spaced_words(data: np.ndarray) -> np.ndarray:
     return begins
 
 
+# The longest tokens of repeated white space are made by doubling, so cuts at multiples of a large power of
+# two leave its tokens as they are. The splitting pattern overflows on about a million white-space characters.
+_BLANKS_AT_ONCE = 1024
+_LONG_BLANKS = re.compile(r"([ \t-\r])\1{%d,}" % (4 * _BLANKS_AT_ONCE))
+
+
+def _parts(word: str) -> list[str]:
+    """``word``, cut inside long runs of one white-space character."""
+    if len(word) <= 4 * _BLANKS_AT_ONCE:
+        return [word]
+    cuts = [at for m in _LONG_BLANKS.finditer(word) for at in range(m.start() + _BLANKS_AT_ONCE, m.end() - _BLANKS_AT_ONCE, _BLANKS_AT_ONCE)]
+    return [word[a:b] for a, b in zip([0, *cuts], [*cuts, len(word)])]
+
+
 _encoders: dict[str, WordEncoder] = {}
 
 
@@ -105,8 +120,8 @@ def byte_bpe_encoder(rank_file: str) -> WordEncoder:
 
         def encode(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
             marker = END_OF_TEXT.encode()
-            lists = [core.encode(t, allowed_special="all") if marker in w else core.encode_ordinary(t)
-                     for w in words for t in (w.decode("utf-8"),)]
+            lists = [core.encode(t, allowed_special="all") if marker in w else core.encode_ordinary(t) if len(parts := _parts(t)) == 1
+                     else [*chain.from_iterable(map(core.encode_ordinary, parts))] for w in words for t in (w.decode("utf-8"),)]
             sizes = np.fromiter(map(len, lists), np.int64, len(lists))
             return np.fromiter(chain.from_iterable(lists), np.int32, int(sizes.sum())), sizes
 
