@@ -79,7 +79,7 @@ def test_policies_compared_on_the_last_months(spark, run, reports, chosen):
         "random": er.mean(axis=1).mean(), "learned": last["er"].mean(), "oracle": er.max(axis=1).mean()}
     assert np.allclose(found["mean_er"], pd.Series(expected)[found.index])
     assert found["rank"].idxmin() == "oracle"
-    beaten = found["mean_er"] < expected["learned"]
+    beaten = found["mean_er"] < found.loc["learned", "mean_er"]  # its own sum: another order of adding may round differently
     assert (found["beaten"] == beaten).all()
 
 
