@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -13,16 +13,16 @@ from riverbank.llm.segments import text_slices
 
 
 def map_texts(docs: DataFrame, text_col: str, added: str, compute: Callable[..., list[pa.Array]],
-              keep_text: bool = False, beside: str | None = None) -> DataFrame:
+              keep_text: bool = False, beside: Sequence[str] = ()) -> DataFrame:
     """``docs`` plus the columns that ``added`` (a schema string) names.
 
     ``compute`` gets a piece of the text column and returns one array per added
-    column; it also gets the column ``beside`` if that is named. The text itself is
+    column; it also gets the columns named in ``beside``. The text itself is
     dropped unless ``keep_text``. Columns are handled by
     position, so repeated names in ``docs`` do no harm."""
     names = [f"c{i}" for i in range(len(docs.columns))]
     text = names[docs.columns.index(text_col)]
-    given = [text] if beside is None else [text, names[docs.columns.index(beside)]]
+    given = [text, *[names[docs.columns.index(c)] for c in beside]]
     new = StructType.fromDDL(added)
     source = docs.toDF(*names).withColumn(text, F.col(text).cast("string"))
     keep = [n for n in names if keep_text or n != text]

@@ -67,8 +67,9 @@ def _full_lines(data: np.ndarray, offsets: np.ndarray, words: sg.Segments, hosts
     return rows, lines.starts[full], lines.ends[full], to_word - from_word, keys
 
 
-def _judge_texts(texts: pa.Array, hosts: pa.Array, boilerplate: np.ndarray) -> list[pa.Array]:
-    """The counts of each text and the text without its boilerplate lines, whose keys are given in order."""
+def _judge_texts(texts: pa.Array, hosts: pa.Array, listed: pa.Array) -> list[pa.Array]:
+    """The counts of each text and the text without its boilerplate lines, whose keys are ``listed``."""
+    boilerplate = np.unique(listed.flatten().to_numpy())
     data, offsets = sg.text_bytes(texts)
     n = len(offsets) - 1
     words = sg.words(data, offsets)
@@ -150,18 +151,19 @@ def _near_copies(sketches: DataFrame) -> DataFrame:
     return connected_components(met.mapInArrow(compare, "a long, b long"))
 
 
-def _boilerplate(texts: DataFrame, rules: QualityRules) -> np.ndarray:
-    """The keys of all boilerplate lines, in order: eight bytes for a line of at least
-    ``line_documents`` documents. ``texts`` has text and _host."""
-    found = checkpoint(map_texts(texts, "text", _LINES, _line_lists, beside="_host").drop("_host"))
+def _boilerplate(texts: DataFrame, rules: QualityRules) -> DataFrame:
+    """(_key, _lines) of each text that has boilerplate lines, with the keys of those lines.
+    ``texts`` has text, _host and _key."""
+    found = checkpoint(map_texts(texts, "text", _LINES, _line_lists, beside=["_host"]).drop("_host"))
     held = found.select("copy", F.explode("lines").alias("line")).distinct()
     often = held.groupBy("line").count().where(F.col("count") >= rules.line_documents).select("line")
     held = checkpoint(held.join(often, "line", "left_semi"))
-    sketches = found.drop("lines").join(held.select("copy").distinct(), "copy", "left_semi").dropDuplicates(["copy"])
+    sketches = found.select("copy", "bands", "sketch").join(held.select("copy").distinct(), "copy", "left_semi").dropDuplicates(["copy"])
     groups = _near_copies(checkpoint(sketches)).withColumnRenamed("item", "copy")
     frequent = (held.join(groups, "copy", "left").select("line", F.coalesce("component", "copy").alias("document")).distinct()
-                .groupBy("line").count().where(F.col("count") >= rules.line_documents))
-    return np.sort(frequent.select("line").toArrow().column("line").to_numpy())
+                .groupBy("line").count().where(F.col("count") >= rules.line_documents).select("line"))
+    lines = found.select("_key", F.explode("lines").alias("line")).join(checkpoint(frequent), "line", "left_semi")
+    return lines.groupBy("_key").agg(F.collect_set("line").alias("_lines"))
 
 
 _VERDICT = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "boilerplate_words", "base_failed", "kept")
@@ -173,10 +175,13 @@ def _judged(docs: DataFrame, text_col: str, host_col: str, rules: QualityRules)
     names = [f"c{i}" for i in range(len(docs.columns))]
     text, host = names[docs.columns.index(text_col)], names[docs.columns.index(host_col)]
     marked = docs.toDF(*names).withColumn("_host", F.xxhash64(F.coalesce(F.col(host).cast("string"), F.lit(""))))
-    boilerplate = _boilerplate(marked.select(F.col(text).alias("text"), "_host"), rules)
+    marked = marked.withColumn("_key", F.xxhash64(text, "_host"))
+    # Written first, so that Spark knows its size: it is sent to every task only while it is small.
+    boilerplate = checkpoint(_boilerplate(marked.select(F.col(text).alias("text"), "_host", "_key"), rules))
+    marked = marked.join(boilerplate, "_key", "left")
     failed = (F.col("n_words") < rules.least_words) | (100 * F.col("n_repeat_words") > rules.repeat_percent * F.col("n_words"))
     depleted = 100 * F.col("boilerplate_words") > rules.removed_percent * F.col("n_words")
-    judged = map_texts(marked, text, _COUNTS + ", cleaned string", lambda texts, hosts: _judge_texts(texts, hosts, boilerplate), beside="_host")
+    judged = map_texts(marked, text, _COUNTS + ", cleaned string", _judge_texts, beside=["_host", "_lines"])
     return judged.withColumn("base_failed", failed).withColumn("kept", ~F.col("base_failed") & ~depleted), ["cleaned" if n == text else n for n in names]
 
 

@@ -20,6 +20,7 @@ from riverbank.llm.links import connected_components
 from riverbank.session import checkpoint
 
 TILE_VECTORS = 6000
+MOST_TASKS = 20_000
 _ROWS = 512
 
 
@@ -41,8 +42,8 @@ def linked_pairs(left: np.ndarray, right: np.ndarray, threshold: float) -> np.nd
         rows = slice(at, at + _ROWS)
         product = a[rows] @ b.T
         # |x.y - x'.y'| <= |x - x'| |y| + |x'| |y - y'|, where |x'| <= 1 + |x - x'|
-        slack = a_error[rows, None] + (1 + a_error[rows, None]) * b_error.max()
-        i, j = np.nonzero(product * b_scale >= (threshold - slack) / a_scale[rows, None])
+        slack = ((1 + a_error[rows]) / a_scale[rows])[:, None] * b_error
+        i, j = np.nonzero(product * b_scale + slack >= ((threshold - a_error[rows]) / a_scale[rows])[:, None])
         if len(i) > 0.02 * product.size:
             out[rows] = left[rows] @ right.T >= threshold
         elif len(i):
@@ -82,9 +83,12 @@ def similar_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str
     different = rows.where("key is not null").groupBy("key").agg(F.first("v").alias("v"), F.count("*").alias("copies"), F.min("id").alias("least"))
     different = checkpoint(different.withColumn("size", F.size("v")))
     cuts = different.groupBy("size").agg(F.ceil(F.count("*") / tile_vectors).cast("int").alias("cuts"))
+    pairs = cuts.agg(F.sum(F.col("cuts").cast("long") * (F.col("cuts") + 1) / 2)).first()[0] or 1
     slot = F.pmod("key", F.col("cuts")).cast("int")
     met = F.transform(F.sequence(F.lit(0), F.col("cuts") - 1), lambda j: F.struct(F.least(slot, j).alias("i"), F.greatest(slot, j).alias("j")))
     tiles = different.join(cuts, "size").select("size", "key", "v", "copies", slot.alias("slot"), F.explode(met).alias("tile"))
+    # A stated number of partitions, as Spark would merge tiles that are small to read but long to compare.
+    tiles = tiles.repartition(int(min(2 * pairs, MOST_TASKS)), "size", "tile")
 
     def compare(table: pa.Table) -> pa.Table:
         table = table.combine_chunks()
