@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
@@ -17,6 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from riverbank.operators.ranking import exact_quantiles, grouped_quantiles
+from riverbank.session import checkpoint
 
 
 def month_range(spark, start: dt.date, end: dt.date) -> DataFrame:
@@ -96,6 +98,50 @@ def histograms(df: DataFrame, cols, by: str, k: int = 20) -> DataFrame:
         "n", F.when(~const, F.col("n") / (F.col("rows") * F.col("w"))).alias("density"))
 
 
+@dataclass(frozen=True)
+class Scale:
+    """How one measure is drawn: in ``bins`` equal bins, or between fixed ``edges``, outside which values are
+    left out. Values above ``cap``, or above the ``quantile`` of their own group, count as that."""
+
+    bins: int = 30
+    cap: float | None = None
+    quantile: float | None = None
+    edges: tuple[float, ...] = ()
+
+
+def capped_histograms(values: DataFrame, by: str, scales: dict[str, Scale]) -> DataFrame:
+    """One histogram per measure and group of ``by``, from rows of (measure, ``by``, x).
+
+    Bins are left-closed, the last also right-closed. Empty bins are listed; groups without values are not. If all
+    values of a group are equal and no edges are given, bin 1 holds them and densities are null. Null and NaN values are left out."""
+    spark = values.sparkSession
+    rules = F.broadcast(spark.createDataFrame(  # one row per measure
+        [(m, len(s.edges) - 1 if s.edges else s.bins, None if s.cap is None else float(s.cap), s.quantile, [float(e) for e in s.edges] or None) for m, s in scales.items()],
+        "measure string, bins int, cap double, quantile double, edges array<double>"))
+    held = checkpoint(values.where(F.col("x").isNotNull() & ~F.isnan("x")).join(rules, "measure"))
+    group = ["measure", by]
+    asked = sorted({s.quantile for s in scales.values() if s.quantile is not None})
+    if asked:
+        tops = grouped_quantiles(held.where("quantile is not null").select(F.struct(*group, "quantile").alias("g"), "x"), "g", "x", asked)
+        tops = tops.where(F.col("g.quantile") == F.col("p")).select("g.measure", f"g.{by}", F.col("q").alias("top"))
+        held = held.join(F.broadcast(tops), group, "left")  # one row per measure and group
+        held = held.withColumn("x", F.least("x", "cap", "top"))
+    else:
+        held = held.withColumn("x", F.least("x", "cap"))
+    fixed = F.col("edges").isNotNull()
+    held = held.where(~fixed | F.col("x").between(F.get("edges", F.lit(0)), F.get("edges", F.col("bins"))))
+    bounds = held.groupBy(*group, "bins", "edges").agg(F.min("x").alias("mn"), F.max("x").alias("mx"), F.count(F.lit(1)).alias("rows"))
+    bounds = F.broadcast(checkpoint(bounds.withColumn("w", (F.col("mx") - F.col("mn")) / F.col("bins"))))
+    constant = ~fixed & (F.col("mn") == F.col("mx"))
+    place = F.when(fixed, F.size(F.filter("edges", lambda e: e <= F.col("x")))).when(constant, 1).otherwise(F.floor((F.col("x") - F.col("mn")) / F.col("w")) + 1)
+    counts = held.select(*group, "x").join(bounds, group).groupBy(*group, F.least("bins", place.cast("int")).alias("bin")).agg(F.count(F.lit(1)).alias("n"))
+    grid = bounds.withColumn("bin", F.explode(F.sequence(F.lit(1), F.col("bins")))).join(counts, [*group, "bin"], "left")
+    lower, upper = [F.when(fixed, F.get("edges", F.col("bin") - 1 + k)).when(constant, F.col("mn")).otherwise(F.col("mn") + (F.col("bin") - 1 + k) * F.col("w")) for k in (0, 1)]
+    n = F.coalesce("n", F.lit(0)).cast("bigint")
+    width = F.when(fixed, upper - lower).otherwise(F.col("w"))
+    return grid.select(*group, "bin", lower.alias("lower"), upper.alias("upper"), n.alias("n"), F.when(~constant, n / (F.col("rows") * width)).alias("density"))
+
+
 def describe(df: DataFrame, cols) -> DataFrame:
     """Count, mean, sample deviation, minimum, quartiles and maximum per column."""
     spark = df.sparkSession
@@ -151,8 +197,6 @@ def correlation_matrix(df: DataFrame, cols) -> DataFrame:
     from pyspark.ml.functions import array_to_vector
     from pyspark.ml.stat import Summarizer
 
-    from riverbank.session import checkpoint
-
     cols = list(cols)
     k = len(cols)
     x = checkpoint(df.select(*[F.col(c).cast("double").alias(c) for c in cols]))
