@@ -41,6 +41,7 @@ class QualityRules:
     removed_percent: int = 50
 
 
+MOST_SENT = 1_000_000  # keys of boilerplate lines that every task may get, 8 bytes each; if there are more, texts are joined with them
 _NORMAL = sg.LOWER.copy()
 _NORMAL[48:58] = 48
 _SYMBOL = np.zeros(256, bool)
@@ -67,9 +68,8 @@ def _full_lines(data: np.ndarray, offsets: np.ndarray, words: sg.Segments, hosts
     return rows, lines.starts[full], lines.ends[full], to_word - from_word, keys
 
 
-def _judge_texts(texts: pa.Array, hosts: pa.Array, listed: pa.Array) -> list[pa.Array]:
-    """The counts of each text and the text without its boilerplate lines, whose keys are ``listed``."""
-    boilerplate = np.unique(listed.flatten().to_numpy())
+def _judge_texts(texts: pa.Array, hosts: pa.Array, boilerplate: np.ndarray) -> list[pa.Array]:
+    """The counts of each text and the text without its boilerplate lines, whose keys are given in order."""
     data, offsets = sg.text_bytes(texts)
     n = len(offsets) - 1
     words = sg.words(data, offsets)
@@ -151,8 +151,8 @@ def _near_copies(sketches: DataFrame) -> DataFrame:
     return connected_components(met.mapInArrow(compare, "a long, b long"))
 
 
-def _boilerplate(texts: DataFrame, rules: QualityRules) -> DataFrame:
-    """(_key, _lines) of each text that has boilerplate lines, with the keys of those lines.
+def _boilerplate(texts: DataFrame, rules: QualityRules) -> tuple[DataFrame, DataFrame]:
+    """The keys of all boilerplate lines (line), and the keys of the lines of each text (_key, lines).
     ``texts`` has text, _host and _key."""
     found = checkpoint(map_texts(texts, "text", _LINES, _line_lists, beside=["_host"]).drop("_host"))
     held = found.select("copy", F.explode("lines").alias("line")).distinct()
@@ -162,8 +162,7 @@ def _boilerplate(texts: DataFrame, rules: QualityRules) -> DataFrame:
     groups = _near_copies(checkpoint(sketches)).withColumnRenamed("item", "copy")
     frequent = (held.join(groups, "copy", "left").select("line", F.coalesce("component", "copy").alias("document")).distinct()
                 .groupBy("line").count().where(F.col("count") >= rules.line_documents).select("line"))
-    lines = found.select("_key", F.explode("lines").alias("line")).join(checkpoint(frequent), "line", "left_semi")
-    return lines.groupBy("_key").agg(F.collect_set("line").alias("_lines"))
+    return checkpoint(frequent), found.select("_key", "lines")
 
 
 _VERDICT = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "boilerplate_words", "base_failed", "kept")
@@ -176,12 +175,17 @@ def _judged(docs: DataFrame, text_col: str, host_col: str, rules: QualityRules)
     text, host = names[docs.columns.index(text_col)], names[docs.columns.index(host_col)]
     marked = docs.toDF(*names).withColumn("_host", F.xxhash64(F.coalesce(F.col(host).cast("string"), F.lit(""))))
     marked = marked.withColumn("_key", F.xxhash64(text, "_host"))
-    # Written first, so that Spark knows its size: it is sent to every task only while it is small.
-    boilerplate = checkpoint(_boilerplate(marked.select(F.col(text).alias("text"), "_host", "_key"), rules))
-    marked = marked.join(boilerplate, "_key", "left")
+    boilerplate, lines = _boilerplate(marked.select(F.col(text).alias("text"), "_host", "_key"), rules)
     failed = (F.col("n_words") < rules.least_words) | (100 * F.col("n_repeat_words") > rules.repeat_percent * F.col("n_words"))
     depleted = 100 * F.col("boilerplate_words") > rules.removed_percent * F.col("n_words")
-    judged = map_texts(marked, text, _COUNTS + ", cleaned string", _judge_texts, beside=["_host", "_lines"])
+    added = _COUNTS + ", cleaned string"
+    if boilerplate.count() <= MOST_SENT:
+        keys = np.sort(boilerplate.toArrow().column("line").to_numpy())
+        judged = map_texts(marked, text, added, lambda texts, hosts: _judge_texts(texts, hosts, keys), beside=["_host"])
+    else:  # each text gets the keys of its own boilerplate lines
+        own = lines.select("_key", F.explode("lines").alias("line")).join(boilerplate, "line", "left_semi").groupBy("_key").agg(F.collect_set("line").alias("_lines"))
+        judged = map_texts(marked.join(own, "_key", "left"), text, added, lambda texts, hosts, listed: _judge_texts(
+            texts, hosts, np.unique(listed.flatten().to_numpy())), beside=["_host", "_lines"])
     return judged.withColumn("base_failed", failed).withColumn("kept", ~F.col("base_failed") & ~depleted), ["cleaned" if n == text else n for n in names]
 
 

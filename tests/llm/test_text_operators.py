@@ -77,15 +77,13 @@ def test_repeated_lines_condemn_boilerplate_but_not_copies(spark):
     assert all(found[100 + i]["kept"] for i in range(40))
 
 
-def test_boilerplate_lines_leave_the_kept_texts(spark):
+def test_boilerplate_lines_leave_the_kept_texts(spark, monkeypatch):
     own = {i: (_words(i, 40), _words(i + 5000, 40)) for i in range(30)}
     rows = [(i, f"{a}\nAll rights reserved {2000 + i}\n\n{b}\n") for i, (a, b) in own.items()]
-    sent = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
-    for most in (sent, "-1"):  # the second time, no keys are sent to all tasks
-        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", most)
+    for most in (line_quality.MOST_SENT, 0):  # the second time, texts are joined with their lines
+        monkeypatch.setattr(line_quality, "MOST_SENT", most)
         kept = {r["doc_id"]: r["text"] for r in line_quality.drop_poor_documents(_docs(spark, rows)).collect()}
         assert kept == {i: f"{a}\n\n{b}\n" for i, (a, b) in own.items()}
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", sent)
 
 
 def test_boilerplate_of_several_lines_is_found(spark):
