@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from riverbank.llm import (frames, jaccard_join, language_id, line_quality, links, personal_data, piece_bpe,
                            quality_classifier, recurrent_lm, slack_packing, token_matrix, vector_dedup, word_ids)
+from riverbank.session import checkpoint
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 LONG = "lorem ipsum dolor " * 30_000
@@ -224,6 +225,22 @@ def test_similar_vectors_match_all_pairs(spark):
         assert all(found[i]["n_links"] == 0 and found[i]["kept"] for i in range(500, 505))
 
 
+def test_comparing_more_tiles_writes_no_more(spark, monkeypatch):
+    """What is stored for the comparison doesn't grow with the number of tile pairs."""
+    stored = []
+
+    def measured(df):
+        out = checkpoint(df)
+        if "vectors" in out.columns:
+            stored.append(out.agg(F.sum(F.length("vectors"))).first()[0])
+        return out
+
+    monkeypatch.setattr(vector_dedup, "checkpoint", measured)
+    rows = spark.range(600).select(F.col("id").alias("vec_id"), F.array(*[F.rand(k) - 0.5 for k in range(8)]).cast("array<float>").alias("embedding"))
+    plans = [vector_dedup.similar_vectors(rows, tile_vectors=tile).agg(F.sum("n_links")).first()[0] for tile in (600, 30)]
+    assert stored == [600 * 8 * 4] * 2 and plans[0] == plans[1] > 0
+
+
 def test_components_of_a_chain_and_a_star(spark):
     edges = [(i, i + 1) for i in range(40)] + [(100, 200 + i) for i in range(30)] + [(7, 7)]
     found = dict(links.connected_components(spark.createDataFrame(edges, "a long, b long")).collect())
