@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from riverbank.config import FEATURES, ModelSpec
 from riverbank.operators import model as MD
-from riverbank.plans import decisions, features, ingest, policy
+from riverbank.plans import decisions, features, ingest, model, policy
 from riverbank.sources.sinks import stored
 from riverbank.sources.tables import RAW_COLUMNS, files_version, read_raw_csv
 
@@ -93,3 +93,8 @@ def test_saved_model_scores_the_same(spark, tmp_path):
     assert MD.score_with(loaded, rows).exceptAll(MD.score_with(bundle, rows)).isEmpty()
     with pytest.raises(ValueError):
         MD.score_with(loaded, rows.drop(FEATURES[3]))
+
+
+def test_models_share_one_feature_table(spark, small):
+    first = model.features(spark, small)
+    assert model.features(spark, small).inputFiles() == first.inputFiles()
