@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from riverbank.config import FEATURES, ModelSpec
 from riverbank.operators import model as MD
-from riverbank.plans import decisions, features, ingest, model, policy
+from riverbank.plans import decisions, features, ingest, model, policy, profiling
 from riverbank.sources.sinks import stored
 from riverbank.sources.tables import RAW_COLUMNS, files_version, read_raw_csv
 
@@ -98,3 +98,18 @@ def test_saved_model_scores_the_same(spark, tmp_path):
 def test_models_share_one_feature_table(spark, small):
     first = model.features(spark, small)
     assert model.features(spark, small).inputFiles() == first.inputFiles()
+
+
+def test_medians_read_the_ledger_once(spark, small, monkeypatch):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    typed = ingest.load_typed(spark, small)
+    ledger = typed["bank_transactions"]
+    monkeypatch.setattr(profiling, "load_typed", lambda *_: typed | {"bank_transactions": ledger.mapInArrow(counted, ledger.schema)})
+    assert profiling.cohort_medians(spark, small).count() == 2
+    assert read.value == ledger.count()
