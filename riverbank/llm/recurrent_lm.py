@@ -7,10 +7,10 @@ apart. All other words fall into classes by their first letters, in which each h
 share that its count in the whole corpus gives it; a word that was never seen gets a
 tenth of a count. The state is carried from window to window, so a text of any length is one sequence.
 
-The network learns by truncated backpropagation from a share of all training texts, however many there
-are. The first lessons are bounded and set it up in one place. Then every task goes on from the same
-weights with texts of its own, and the mean of what they learned starts the next round. The word counts cover every
-training text.
+The network learns by truncated backpropagation from every training text. The first lessons are
+bounded and set it up in one place. Then every task goes on from the same weights with texts of its own,
+and the mean of what they learned starts the next round, until all texts have been read. The word counts
+and the list of frequent words cover every training text too.
 """
 
 from __future__ import annotations
@@ -34,13 +34,13 @@ from riverbank.session import checkpoint
 
 @dataclass(frozen=True)
 class ModelSettings:
-    """``first_lessons``: about how many texts set the network up. After them it learns from a ``share`` of all
-    texts in ``rounds``, ``task_chars`` characters per task. ``frequent`` words are told apart
+    """``first_lessons``: about how many texts set the network up, in batches of ``batch`` rows. After them it
+    learns from all texts in ``rounds``, with at least ``task_chars`` characters per task if there are
+    as many, in batches of ``shared_batch`` rows. ``frequent`` words are told apart
     by it, in ``word_classes``; the others share ``other_classes``. ``window``: words per
     step of backpropagation. ``range_chars``: characters of text per range of words counted in one task."""
 
     first_lessons: int = 1500
-    share: float = 0.1
     rounds: int = 3
     task_chars: int = 3_000_000
     hidden: int = 24
@@ -49,6 +49,7 @@ class ModelSettings:
     other_classes: int = 64
     window: int = 32
     batch: int = 64
+    shared_batch: int = 256
     epochs: int = 3
     range_chars: int = 32_000_000
     unseen: float = 0.1
@@ -176,7 +177,7 @@ class RecurrentModel:
                 out[rows] += np.bincount(np.tile(np.arange(live), span)[flat], score, live)
         return out
 
-    def train(self, texts: list[np.ndarray], epochs: int, rate: float) -> None:
+    def train(self, texts: list[np.ndarray], epochs: int, rate: float, batch: int) -> None:
         """Truncated backpropagation with Adam. Texts are laid end to end in ``batch`` rows."""
         s, w = self.settings, self.weights
         if not texts:
@@ -185,7 +186,7 @@ class RecurrentModel:
         rng, step, n = np.random.default_rng(4), 0, s.hidden
         for epoch in range(epochs):
             stream = np.concatenate([texts[i] for i in rng.permutation(len(texts))])
-            length = max(1, len(stream) // s.batch)
+            length = max(1, len(stream) // batch)
             rows = stream[:length * (len(stream) // length)].reshape(-1, length).T.astype(np.int64)
             state = np.zeros((rows.shape[1], n), np.float32)
             for begin in range(0, length, s.window):
@@ -209,7 +210,9 @@ class RecurrentModel:
                     inputs[t] = np.concatenate([to_z, to_r, to_c], axis=1)
                     gradient["state"] += h.T @ inner
                     onward = onward * (1 - z) + inner @ w["state"].T + back[t]
-                np.add.at(gradient["inputs"], ids.ravel(), inputs.reshape(-1, 3 * n))
+                order = np.argsort(ids.ravel(), kind="stable")  # sums per token, faster than adding row by row
+                tokens, first_of = np.unique(ids.ravel()[order], return_index=True)
+                gradient["inputs"][tokens] = np.add.reduceat(inputs.reshape(-1, 3 * n)[order], first_of, axis=0)
                 step += 1
                 pace = rate / (1 + 2 * epoch)
                 for k, g in gradient.items():
@@ -242,7 +245,7 @@ def _frequent_words(texts: DataFrame, settings: ModelSettings) -> tuple[np.ndarr
 
 
 def _learn_together(texts: DataFrame, model: RecurrentModel) -> None:
-    """Rounds over ``texts`` (key, text): each task trains a copy of the model on its own, and the model takes the mean."""
+    """Rounds that together read all ``texts``: each task trains a copy of the model on its own, and the model takes the mean."""
     s, names = model.settings, list(model.weights)
     chars = texts.agg(F.sum(F.length("text"))).first()[0] or 0
 
@@ -253,12 +256,12 @@ def _learn_together(texts: DataFrame, model: RecurrentModel) -> None:
             ids = model.encode(hashes, other)
             lessons += [ids[a:b] for a, b in zip(at, at[1:])]
         if lessons:
-            model.train(lessons, 1, 0.002)
+            model.train(lessons, 1, 0.002, s.shared_batch)
             flat = np.concatenate([model.weights[name].ravel() for name in names]).astype(np.float64)
             yield pa.RecordBatch.from_arrays([pa.ListArray.from_arrays(pa.array([0, len(flat)], pa.int32()), pa.array(flat))], ["weights"])
 
     for k in range(s.rounds):
-        own = texts.where(F.pmod("key", F.lit(s.rounds)) == k).select("text").repartition(max(1, math.ceil(chars / s.rounds / s.task_chars)))
+        own = texts.where(F.pmod(F.xxhash64("text"), F.lit(s.rounds)) == k).select("text").coalesce(max(1, math.ceil(chars / s.rounds / s.task_chars)))
         mean = own.mapInArrow(learn, "weights array<double>").agg(Summarizer.mean(array_to_vector("weights"))).first()[0]
         if mean is not None and mean.size:
             parts = np.split(mean.toArray().astype(np.float32), np.cumsum([w.size for w in model.weights.values()])[:-1])
@@ -266,22 +269,21 @@ def _learn_together(texts: DataFrame, model: RecurrentModel) -> None:
 
 
 def train_recurrent_model(texts: DataFrame, text_col: str = "text", settings: ModelSettings = ModelSettings()) -> RecurrentModel:
-    """Learn from a share of the given texts, and from ``first_lessons`` of them at least."""
+    """Learn from all of the given texts."""
     source = texts.select(F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"))
     few = settings.first_lessons / max(1, source.count())
-    lessons = checkpoint(_drawn(source, max(few, settings.share), 5))
-    model = RecurrentModel(settings, *_frequent_words(lessons, settings))
+    model = RecurrentModel(settings, *_frequent_words(source, settings))
 
     def tokens(column: pa.Array) -> list[pa.Array]:
         hashes, other, at = _tokens(column, settings.other_classes)
         ids = model.encode(hashes, other)
         return [pa.array([ids[a:b].tobytes() for a, b in zip(at, at[1:])], pa.binary())]
 
-    first = sorted(r.ids for r in map_texts(_drawn(lessons.select("text"), few / max(few, settings.share), 6).select("text"), "text", "ids binary", tokens).collect())
+    first = sorted(r.ids for r in map_texts(_drawn(source, few, 6).select("text"), "text", "ids binary", tokens).collect())
     if first:  # in one order everywhere
-        model.train([np.frombuffer(ids, np.uint16) for ids in first], settings.epochs, 0.01)
-    if few < settings.share:
-        _learn_together(lessons, model)
+        model.train([np.frombuffer(ids, np.uint16) for ids in first], settings.epochs, 0.01, settings.batch)
+    if few < 1:
+        _learn_together(source, model)
     return model
 
 

@@ -247,6 +247,16 @@ def test_components_of_a_chain_and_a_star(spark):
     assert found == {i: 0 for i in range(41)} | {100: 100} | {200 + i: 100 for i in range(30)}
 
 
+def test_language_model_learns_from_every_text(spark, monkeypatch):
+    seen = []
+    for name in ("_frequent_words", "_learn_together"):
+        real = getattr(recurrent_lm, name)
+        monkeypatch.setattr(recurrent_lm, name, lambda texts, *rest, real=real: seen.append(texts.count()) or real(texts, *rest))
+    docs = _docs(spark, [(i, _words(i, 12)) for i in range(120)])
+    recurrent_lm.train_recurrent_model(docs, settings=recurrent_lm.ModelSettings(first_lessons=20, frequent=50, epochs=1, batch=4))
+    assert seen == [120, 120]
+
+
 def test_classifiers_hold_out_accuracy(spark):
     """Made-up languages with their own letters, and poor texts that shout one word."""
     letters = {"aa": "abcdefg", "bb": "efghijkl", "cc": "klmnopq", "dd": "pqrstua", "ee": "uvwxyzb"}
