@@ -13,9 +13,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from riverbank.operators import policy as PO
+from riverbank.operators import sampling
 from riverbank.operators.model import LeafPaths
 from riverbank.operators.sampling import (nearest_neighbours, oversample_minority, stratified_folds,
                                           stratified_split)
+from riverbank.session import checkpoint
 
 
 def _points(spark, rows):
@@ -54,6 +56,19 @@ def test_nearest_neighbours_match_all_pairs(spark):
         assert all(math.isclose(n[1], w[0], abs_tol=1e-12) for n, w in zip(nbs, want[key]))
 
 
+def test_neighbour_search_visits_few_blocks(spark, monkeypatch):
+    """Points spread over a square meet only the blocks around them, and still find their true neighbours."""
+    written = []
+    monkeypatch.setattr(sampling, "BLOCK_POINTS", 20)
+    monkeypatch.setattr(sampling, "CUT_POINTS", 10, raising=False)
+    monkeypatch.setattr(sampling, "checkpoint", lambda df: written.append(checkpoint(df)) or written[-1])
+    rows = [(f"p{i:04d}", 1, float(x), float(y)) for i, (x, y) in enumerate(np.random.default_rng(3).integers(0, 1000, (1500, 2)))]
+    got = sampling._distinct_neighbours(_points(spark, rows), ["a", "b"], 3, "client_id").groupBy("client_id").agg(F.max("dist").alias("far")).collect()
+    assert written[-1].count() < 8 * len(rows)
+    want = _brute_knn(rows, 3)
+    assert len(got) == len(rows) and all(math.isclose(r.far, want[r.client_id][-1][0]) for r in got)
+
+
 # A hot point (many copies) and a hot value of one column, beside spread points.
 HOT_POINTS = ([(f"h{i:02d}", 1, 1.0, 1.0) for i in range(12)]
               + [(f"v{i:02d}", 1, 1.0, float(i) / 2) for i in range(10)]
