@@ -82,8 +82,8 @@ def threshold_sweep(scored: DataFrame, grid: list[float], label: str = "label",
     grid point it reaches, and buckets are summed upwards on the small grid."""
     spark = scored.sparkSession
     arr = F.array(*[F.lit(t) for t in grid])
-    x = F.col(score)
-    bucket = F.size(F.filter(arr, lambda t: t <= x))
+    # As a value of its own, a score that comes from a model is predicted once per row, not once per grid point.
+    bucket = F.transform(F.array(score), lambda x: F.size(F.filter(arr, lambda t: t <= x)))[0]
     b = scored.select(bucket.alias("b"), F.col(label).alias("y")).groupBy("b").agg(
         F.count_if(F.col("y") == 1).alias("pos"), F.count_if(F.col("y") != 1).alias("neg"))
     g = spark.createDataFrame([(i + 1, float(t)) for i, t in enumerate(grid)], "k int, threshold double")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from riverbank.config import FEATURES, ModelSpec
 from riverbank.functions.columns import keyed_uniform
+from riverbank.operators import metrics as MT
 from riverbank.operators import model as MD
 from riverbank.plans import model, retraining
 
@@ -47,6 +48,14 @@ def test_best_length_waits_for_the_whole_stretch():
     assert MD.best_length([3, 3, 3], 2) == (1, True)
 
 
+def test_threshold_sweep_predicts_each_row_once(run, clients):
+    """The model is not asked again for each threshold of the grid."""
+    scored = MD.probability(run.bundle.model, clients).select(F.col("churned").alias("label"), "score")
+    plan = MT.threshold_sweep(scored, [0.1, 0.2, 0.3])._jdf.queryExecution().optimizedPlan().toString()
+    inside = [line.split("lambdafunction", 1)[1] for line in plan.splitlines() if "lambdafunction" in line]
+    assert "UDF" in plan and inside and not any("UDF" in text for text in inside)
+
+
 def test_search_keeps_every_trial(spark, jobs):
     trials = jobs.hyperparameter_search(spark, "", SPEC).toPandas()
     assert list(trials["trial"]) == [0, 1] and trials["mean_best_f1"].between(0.2, 1).all()
