@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
+from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from riverbank.config import FEATURES, ModelSpec
@@ -56,6 +57,19 @@ def test_threshold_sweep_predicts_each_row_once(run, clients):
     assert "UDF" in plan and inside and not any("UDF" in text for text in inside)
 
 
+def test_early_stopping_cuts_the_model_instead_of_fitting_it_again(clients, monkeypatch, tmp_path):
+    lengths, rows, build = [], MD.with_weight(clients, 1.0), MD.pipeline
+    monkeypatch.setattr(MD, "pipeline", lambda params, features, seed, n, weighted: lengths.append(n) or build(params, features, seed, n, weighted))
+    opposite = rows.withColumn("churned", 1 - F.col("churned"))  # each further tree is worse there
+    model, tried = MD.fit_with_patience(rows, opposite, SPEC.params, 42, 12, 4)
+    assert (MD.trees_of(model), tried, lengths) == (1, 5, [12])
+    long, short = [build(SPEC.params, FEATURES, 42, n, True).fit(rows) for n in (6, 3)]
+    MD.first_trees(long, 3).write().save(str(tmp_path / "cut"))
+    cut = PipelineModel.load(str(tmp_path / "cut"))
+    both = MD.probability(cut, MD.probability(short, clients, "want"), "got")
+    assert MD.trees_of(cut) == 3 and both.where("abs(got - want) > 1e-12").isEmpty()
+
+
 def test_search_keeps_every_trial(spark, jobs):
     trials = jobs.hyperparameter_search(spark, "", SPEC).toPandas()
     assert list(trials["trial"]) == [0, 1] and trials["mean_best_f1"].between(0.2, 1).all()
