@@ -66,6 +66,14 @@ def test_files_version_follows_the_files(spark, tmp_path):
     assert files_version(spark, base, ["t"]) != before
 
 
+def test_files_version_lists_files_without_reading_rows(spark, tmp_path):
+    base = str(tmp_path)
+    spark.range(3).write.parquet(f"{base}/t.parquet")
+    before = files_version(spark, base, ["t"])
+    spark.range(0).write.mode("append").parquet(f"{base}/t.parquet")
+    assert files_version(spark, base, ["t"]) != before
+
+
 def test_csv_export_reads_like_the_parquet_one(spark, odd, tmp_path):
     """Reordered and extra columns do not matter; empty cells and the named null tokens are null."""
     path = str(tmp_path / "holders.csv")
