@@ -20,6 +20,13 @@ def test_day_first_text(spark):
     assert {r.t: r.time for r in rows if r.time} == {"3/7/2025/ 9:05:00": time, "3/7/2025 09:5:0": time, "30/3/2025/ 2:30:00": dt.datetime(2025, 3, 30, 2, 30)}
 
 
+def test_times_are_read_from_one_search_of_the_text(spark):
+    texts = ["3/7/2025/ 9:05:00\n", "x 3/7/2025/ 9:05:00", "3/7/2025/  9:05:00", "3/7/12025/ 9:05:00", "\n", "", "$1", "3/7/2025/ 9:05:00"]
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select("t", day_first_timestamp("t").alias("time")).collect()
+    assert [r.t for r in rows if r.time] == texts[-1:]
+    assert str(day_first_timestamp("a_column")).count("a_column") == 1
+
+
 def test_window_holds_both_ends_and_mentions_its_column_once(spark):
     step, first, last = dt.timedelta(microseconds=1), dt.datetime(2025, 4, 1), dt.datetime(2025, 4, 30, 23, 59, 59, 999999)
     spec = FeatureSpec(window_start=first, window_end=last)
