@@ -27,6 +27,12 @@ def test_ranks_keep_null_groups_and_split_ties(rows):
         assert [found[i] for _, i in own] == [(k + 1, len(own)) for k in range(len(own))]
 
 
+def test_ranks_of_many_small_groups(rows):
+    _, df = rows
+    found = ranking.ordinal_rank(df.withColumn("g", F.expr("id div 7")), ["id"], ["g"])
+    assert sorted((r["id"], r["rank"]) for r in found.collect()) == [(i, i % 7 + 1) for i in range(600)]
+
+
 def test_quantiles_match_numpy(rows):
     data, df = rows
     probs = [0.0, 0.1, 0.25, 0.5, 0.9, 1.0]
@@ -58,3 +64,11 @@ def test_neighbours_of_a_dense_cluster_with_far_points(spark):
         gaps = np.sort(np.abs(points - points[int(r["client_id"][1:])]))
         assert np.isclose(r["d"], gaps[3])
     assert len(found) == 32
+
+
+def test_points_are_joined_by_key(spark):
+    same = spark.createDataFrame([(f"c{i}", 1.0) for i in range(4)], "client_id string, a double")
+    found = nearest_neighbours(same, ["a"], 1)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("BroadcastHashJoin") == 1     # shifts of ranks, one row per range at most
+    assert {(r["client_id"], r["nb_key"]) for r in found.collect()} == {("c0", "c1"), ("c1", "c0"), ("c2", "c0"), ("c3", "c0")}
